@@ -61,14 +61,13 @@ hist_ranked AS (
 CURRENT_MANIFESTS_CTE = """cur AS (
     SELECT path, written_at, body,
         regexp_replace(regexp_replace(path, '^.*/', ''), '\\.json$', '') AS content_id,
-        COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_object
+        CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
     FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY written_at DESC, body DESC) AS rn
           FROM manifest_file) WHERE rn = 1),
+objs AS (SELECT *, json_type(body, '$.clips') AS clips_type FROM cur WHERE is_object),
 clip_rows AS (
-    SELECT c.content_id, c.written_at, c.body,
-        CAST(u.i - 1 AS INTEGER) AS clip_index,
-        json_extract_string(c.body, '$.clips[' || (u.i - 1) || '].start_time') AS start_time,
-        json_extract_string(c.body, '$.clips[' || (u.i - 1) || '].end_time') AS end_time
-    FROM cur c,
-        LATERAL (SELECT unnest(range(1, CAST(json_array_length(c.body, '$.clips') AS BIGINT) + 1)) AS i) u
-    WHERE c.is_object AND json_type(c.body, '$.clips') = 'ARRAY')"""
+    SELECT c.content_id, c.written_at, c.body, CAST(u.i AS INTEGER) AS clip_index,
+        json_extract_string(c.body, '$.clips[' || u.i || '].start_time') AS start_time,
+        json_extract_string(c.body, '$.clips[' || u.i || '].end_time') AS end_time
+    FROM objs c, LATERAL (SELECT unnest(range(0, CAST(json_array_length(c.body, '$.clips') AS BIGINT))) AS i) u
+    WHERE c.clips_type = 'ARRAY')"""
