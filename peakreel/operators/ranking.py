@@ -42,16 +42,19 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
               .withColumn("_pid", F.shiftright("_rid", _ROW_BITS))
               .withColumn("_local", F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1)))
     counts = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *groups, "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
+    gkeys = [f"_g{i}" for i in range(len(groups))]
+    before = Window.partitionBy(*gkeys).orderBy("_opid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_pid").alias("_opid"), *renamed, "_first", "_n")
+    offsets = offsets.select("_opid", *gkeys, "_first",
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if not groups:
         # One row per range partition: its size is bounded by the partition count.
         offsets = F.broadcast(offsets)
-    cond = [ranged["_pid"] == offsets["_pid"]] + [ranged[g].eqNullSafe(offsets[g]) for g in groups]
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, gkeys)]
     out = ranged.join(offsets, cond, "inner")
-    rank = (offsets["_offset"] + ranged["_local"] - offsets["_first"] + 1).cast("int")
-    keep = [ranged[c] for c in df.columns]
+    rank = (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int")
+    keep = [F.col(c) for c in df.columns]
     return out.select(*keep, rank.alias(rank_col))
 
 
