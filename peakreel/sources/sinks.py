@@ -60,3 +60,11 @@ def written_partitions(spark, path: str, column: str) -> list[str]:
     if table is None or column not in table.columns:
         return []
     return sorted(r[0] for r in table.select(F.col(column).cast("string")).distinct().collect())
+
+
+def remove_own_folder(spark, path: str) -> None:
+    """Delete a folder this job created in the same run (a staging copy), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(conf).delete(hpath, True)
