@@ -7,6 +7,7 @@ also how jobs cut long lineage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -68,3 +69,44 @@ def remove_own_folder(spark, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(conf).delete(hpath, True)
+
+
+def upsert_partitions(spark, updates: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str],
+                      delete_keys: DataFrame | None = None) -> None:
+    """Upsert ``updates`` into the Parquet table at ``table`` by ``keys``, rewriting touched partitions only.
+
+    Stored rows of the partitions the updates touch are kept unless an update
+    (or a row of ``delete_keys``) has the same key - keys compare null-safe -
+    and the result is staged and swapped in with dynamic partition overwrite.
+    Applying the same updates twice gives the same table, so a replayed
+    streaming batch changes nothing.
+    """
+    stored = read_or_none(spark, table)
+    if stored is None:
+        merged = updates
+    else:
+        touched = updates.select(*partition_by)
+        if delete_keys is not None:
+            touched = touched.unionByName(delete_keys.select(*partition_by))
+        touched = touched.distinct()
+        kept = stored.select(*updates.columns).join(touched, [stored[p].eqNullSafe(touched[p]) for p in partition_by],
+                                                    "left_semi")
+        gone = updates.select(*keys)
+        if delete_keys is not None:
+            gone = gone.unionByName(delete_keys.select(*keys))
+        gone = gone.distinct().select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        kept = kept.join(gone, [kept[k].eqNullSafe(gone[f"_k_{k}"]) for k in keys], "left_anti")
+        merged = kept.unionByName(updates)
+    stage_and_swap(spark, merged, table, partition_by)
+
+
+def stage_and_swap(spark, df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` to a staging folder, then replace the table's partitions from it.
+
+    Staging breaks the read-write cycle when ``df`` reads the table it replaces;
+    the staging folder is this run's own and is removed afterwards.
+    """
+    staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    staged = write_table(df, staging)
+    overwrite_partitions(staged, table, partition_by)
+    remove_own_folder(spark, staging)
