@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakreel.functions.logfile import log_date
+from peakreel.functions.mediatime import clip_bounds
 from peakreel.operators import histogram as H
 from peakreel.operators import sketches as S
 from peakreel.operators.audience import on_demand
@@ -41,3 +42,19 @@ def approx_median_position(spark: SparkSession, root: str, day: str | None = Non
     rows, _ = on_demand_day(spark, root, day)
     positioned = H.with_positions(rows).where(F.col("content_id").isNotNull() & F.col("pos_sec").isNotNull())
     return S.median_positions(positioned)
+
+
+def approx_peak_minutes(spark: SparkSession, root: str, day: str | None = None, k: int = H.DEFAULT_K) -> DataFrame:
+    """Each title's k most played minutes of a day from a fixed-size frequency sketch per title.
+
+    Counts are Count-Min estimates (never below the true count); memory per
+    title is fixed, instead of one counter per distinct minute.
+    """
+    rows, _ = on_demand_day(spark, root, day)
+    positioned = H.with_positions(rows).where(F.col("content_id").isNotNull() & F.col("start_sec").isNotNull())
+    minutes = positioned.select("content_id", (F.col("start_sec") / 60).cast("bigint").alias("minute"))
+    heavy = S.sketch_heavy_minutes(S.minute_sketches(minutes), k)
+    start = F.col("minute") * 60
+    start_time, end_time = clip_bounds(start)
+    return heavy.select("content_id", "clip_index", start.alias("start_sec"), (start + 60).alias("end_sec"),
+                        start_time.alias("start_time"), end_time.alias("end_time"), "est_count")

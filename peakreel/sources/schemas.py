@@ -45,5 +45,8 @@ BOOKMARK_CSV = StructType([StructField(f"_c{i}", S, True) for i in range(10)])
 # Positions of the columns the jobs use in the raw CSV log.
 BOOKMARK_CSV_COLUMNS = {"user_id": "_c4", "channel_type": "_c5", "content_id": "_c7", "media_time": "_c9"}
 
+# The raw catalogue CSV: four positional text columns, no header.
+VOD_CSV = StructType([StructField(f"_c{i}", S, True) for i in range(4)])
+
 # A clip manifest as written by the jobs.
 MANIFEST_JSON = "clip_number int, clips array<struct<start_time:string,end_time:string>>, content_id string"

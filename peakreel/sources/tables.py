@@ -72,6 +72,12 @@ def scan_bookmark_csv(spark: SparkSession, root: str, day: str) -> DataFrame:
     return raw.select(folder.alias("log_date"), *[F.col(src).alias(dst) for dst, src in cols.items()])
 
 
+def scan_vod_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The catalogue from its raw CSV (no header): title in the second column, program in the fourth."""
+    raw = spark.read.schema(schemas.VOD_CSV).option("header", "false").csv(path)
+    return raw.select(F.col("_c1").alias("content_id"), F.col("_c3").alias("program_id"))
+
+
 def scan_vod(spark: SparkSession, root: str) -> DataFrame:
     """The on-demand catalogue as (content_id, program_id), every row kept."""
     return vod(spark, root).select("content_id", "program_id")
