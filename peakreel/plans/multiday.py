@@ -124,7 +124,8 @@ def highlights_backfill(spark: SparkSession, root: str, n: int = REPORT_N, k: in
     overwrite_partitions(clips, path, ["log_date"])
     return spark.read.schema(
         "program_rank int, content_id string, clip_index int, start_sec bigint, start_time string, "
-        "end_time string, log_count bigint, log_date string").parquet(path)
+        "end_time string, log_count bigint, log_date string").parquet(path).select(
+        "log_date", "program_rank", "content_id", "clip_index", "start_sec", "start_time", "end_time", "log_count")
 
 
 HIGHLIGHTS_BACKFILL_SQL = f"""WITH {_DATED_CTE},
