@@ -2,7 +2,7 @@
 
 These jobs answer the exact jobs' questions when exact distinct counts are too
 costly at catalogue scale. Their results are estimates, so they have no
-reference SQL; tests check them against exact figures within the stated error.
+expected-result SQL; tests check them against exact figures within the stated error.
 """
 
 from __future__ import annotations

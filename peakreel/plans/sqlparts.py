@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect) of the jobs.
+"""SQL fragments shared by the expected-result queries (DuckDB dialect) of the jobs.
 
-Each job module keeps the full reference SQL of its queries as constants, built
+Each job module keeps SQL stating what its jobs return as constants, built
 from these fragments, so a test can state independently what a job returns.
 """
 

@@ -23,7 +23,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema, so partition values keep their types.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
@@ -47,17 +48,35 @@ def read_manifest_store(spark, path: str) -> DataFrame:
     return spark.read.schema(schemas.MANIFEST_JSON).json(path)
 
 
-def read_or_none(spark, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+def read_manifest_files(spark, path_glob: str) -> DataFrame:
+    """Read flat manifest files (one JSON object per ``<content_id>.json`` file, possibly pretty-printed).
+
+    The title is the file name minus '.json', kept as text.
+    """
+    files = spark.read.schema("clip_number int, clips array<struct<start_time:string,end_time:string>>").option(
+        "multiLine", "true").json(path_glob)
+    name = F.substring_index(F.col("_metadata.file_name"), "/", -1)
+    return files.select(F.regexp_replace(name, r"\.json$", "").alias("content_id"), "clip_number", "clips")
+
+
+def read_or_none(spark, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet.
+
+    Pass the table's ``schema`` when it has partition columns: otherwise Spark
+    infers their types from the folder names (a day '20230904' becomes a number).
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return spark.read.format(fmt).load(path)
+        return reader.load(path)
     except AnalysisException:
         return None
 
 
 def written_partitions(spark, path: str, column: str) -> list[str]:
     """Values of a partition column already present in a table (one entry per partition)."""
-    table = read_or_none(spark, path)
+    table = read_or_none(spark, path, schema=f"{column} string")
     if table is None or column not in table.columns:
         return []
     return sorted(r[0] for r in table.select(F.col(column).cast("string")).distinct().collect())
@@ -81,7 +100,7 @@ def upsert_partitions(spark, updates: DataFrame, table: str, keys: Sequence[str]
     Applying the same updates twice gives the same table, so a replayed
     streaming batch changes nothing.
     """
-    stored = read_or_none(spark, table)
+    stored = read_or_none(spark, table, schema=updates.schema)
     if stored is None:
         merged = updates
     else:

@@ -100,6 +100,15 @@ def scan_side_tables(spark: SparkSession, root: str) -> DataFrame:
     return live.unionByName(movie).unionByName(member)
 
 
+# The side tables the daily job loads, by kind.
+SIDE_TABLES = {"live": "live_channel", "movie": "movie", "member": "subscriber"}
+
+
+def scan_side_table(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """One side table by kind: 'live' (live channels), 'movie' or 'member' (subscribers)."""
+    return read_table(spark, root, SIDE_TABLES[kind])
+
+
 # View names the daily job uses for its inputs, and the table behind each.
 VIEW_TABLES = {"bookmark": "bookmark", "content": "live_channel", "movie": "movie", "vod": "vod",
                "member": "subscriber"}

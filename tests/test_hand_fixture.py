@@ -157,3 +157,22 @@ def test_overlapping_clips_both_select(spark):
                                      "content_id string, pos_ms bigint, row_id bigint")
     got = sorted((r.clip_index, r.row_id) for r in TL.clip_slice(clips, timeline).collect())
     assert got == [(0, 1), (1, 1)]
+
+
+def test_flat_manifest_files(spark, tmp_path):
+    from peakreel.sources.sinks import read_manifest_files
+    folder = tmp_path / "json"
+    folder.mkdir()
+    # Invented manifests in the flat one-file-per-title layout, one pretty-printed.
+    (folder / "007.json").write_text('{"clip_number": 3, "clips": [{"start_time": "00:01:00", "end_time": "00:02:00"}]}')
+    (folder / "E1.json").write_text('{\n  "clip_number": 3,\n  "clips": [\n    {"start_time": "00:05:00", '
+                                    '"end_time": "00:06:00"},\n    {"start_time": "00:01:00", "end_time": "00:02:00"}]\n}')
+    got = {r.content_id: [c.start_time for c in r.clips] for r in read_manifest_files(spark, str(folder)).collect()}
+    assert got == {"007": ["00:01:00"], "E1": ["00:05:00", "00:01:00"]}
+
+
+def test_side_table_by_kind(spark):
+    from peakreel.sources.tables import scan_side_table
+    from tests.conftest import data_dir
+    assert scan_side_table(spark, data_dir("sf0.001"), "live").columns[0] == "channel_id"
+    assert scan_side_table(spark, data_dir("sf0.001"), "member").columns[0] == "user_id"
