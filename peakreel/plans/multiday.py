@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from peakreel.functions.logfile import folder_matches, log_date
 from peakreel.operators import audience as A
 from peakreel.operators import histogram as H
+from peakreel.operators.ranking import first_rows
 from peakreel.plans.common import on_demand_day
 from peakreel.plans.daily import REPORT_N, day_highlights
 from peakreel.plans.sqlparts import DAY_ROWS_CTE, PROGRAMS_CTE, hms_sql, histogram_cte, pos_sql
@@ -202,9 +203,9 @@ def peak_minute_viewers(spark: SparkSession, root: str, day: str | None = None,
     per_minute = per_user.groupBy("content_id", "start_sec").agg(
         F.sum("n").alias("log_count"), F.count("viewer").alias("viewers"),
         F.coalesce(F.max(F.when(F.col("viewer").isNotNull(), F.col("n"))), F.lit(0)).alias("top_user_rows"))
-    peaks = H.peak_minutes(per_minute, k).select("content_id", "clip_index", "start_sec")
-    return peaks.join(per_minute, ["content_id", "start_sec"]).select(
-        "content_id", "clip_index", "start_sec", "log_count", "viewers", F.col("top_user_rows").cast("bigint"))
+    peaks = first_rows(per_minute, ["content_id"], H.bucket_order(), k, "_rank")
+    return peaks.select("content_id", (F.col("_rank") - 1).cast("int").alias("clip_index"), "start_sec",
+                        "log_count", "viewers", F.col("top_user_rows").cast("bigint"))
 
 
 PEAK_MINUTE_VIEWERS_SQL = f"""WITH {DAY_ROWS_CTE},
