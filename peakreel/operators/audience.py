@@ -59,14 +59,10 @@ def program_audience(rows: DataFrame, vod: DataFrame, by: Sequence[str] = ()) ->
     under two programs counts for both. Null program ids form one group.
     """
     joined = title_viewer_pairs(rows, by).join(catalog_pairs(vod), "content_id", "inner")
-    keys = [*by, "program_id"]
-    viewers = joined.groupBy(*keys).agg(F.count_distinct("viewer").alias("viewers"))
-    # The smallest title of a program is taken over distinct titles only, a
-    # table of catalogue size, so the string minimum never runs over log rows.
-    reps = joined.select(*keys, "content_id").distinct().groupBy(*keys).agg(F.min("content_id").alias("content_id"))
-    cond = [viewers[k].eqNullSafe(reps[k]) for k in keys]
-    return viewers.join(reps, cond, "inner").select(*[viewers[k] for k in keys], reps["content_id"],
-                                                      viewers["viewers"])
+    # One aggregate over distinct (title, viewer) pairs: a single pass over the log.
+    # The string minimum makes it a sort-based aggregate, which spills gracefully.
+    return joined.groupBy(*by, "program_id").agg(
+        F.min("content_id").alias("content_id"), F.count_distinct("viewer").alias("viewers"))
 
 
 def ranking_order() -> list[Column]:
@@ -94,6 +90,16 @@ def chosen_titles(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return top.groupBy(*by, "content_id").agg(F.min("rank").alias("program_rank"))
 
 
+def with_title_rank(rows: DataFrame, titles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of the chosen titles with the title's best ``program_rank`` (a broadcast inner join).
+
+    ``titles`` holds one row per (by..., content_id), at most N per group, so
+    each row is kept exactly once.
+    """
+    keys = [*by, "content_id"]
+    return rows.join(F.broadcast(titles.select(*keys, "program_rank")), keys, "inner")
+
+
 def restrict_to_titles(rows: DataFrame, titles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows of the chosen titles, each exactly as often as in the input (a semi join).
 

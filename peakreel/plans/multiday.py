@@ -100,11 +100,11 @@ def backfill_clips(rows: DataFrame, vod: DataFrame, n: int, k: int) -> DataFrame
     """Per day: the chosen titles' clips with the best program rank each title holds."""
     top = A.top_programs(A.program_audience(rows, vod, DAY), n, DAY)
     chosen = A.chosen_titles(top, DAY)
-    hist = H.playback_histogram(A.restrict_to_titles(rows, chosen, DAY), DAY)
-    peaks = H.peak_minutes(hist, k, DAY)
-    return peaks.join(F.broadcast(chosen), ["log_date", "content_id"]).select(
-        "log_date", F.col("program_rank").cast("int"), "content_id", "clip_index", "start_sec", "start_time",
-        "end_time", "log_count")
+    ranked_rows = A.with_title_rank(rows, chosen, DAY)
+    hist = H.playback_histogram(ranked_rows, [*DAY, "program_rank"])
+    peaks = H.peak_minutes(hist, k, [*DAY, "program_rank"])
+    return peaks.select("log_date", F.col("program_rank").cast("int"), "content_id", "clip_index", "start_sec",
+                        "start_time", "end_time", "log_count")
 
 
 def highlights_backfill(spark: SparkSession, root: str, n: int = REPORT_N, k: int = H.DEFAULT_K,
@@ -169,7 +169,8 @@ def highlight_coverage(spark: SparkSession, root: str, day: str | None = None, n
     """For each chosen title: how many of its positioned rows fall in its k clips."""
     rows, _ = on_demand_day(spark, root, day)
     top = A.top_programs(A.program_audience(rows, tables.vod(spark, root)), n)
-    chosen = A.chosen_titles(top).select("content_id")
+    # At most N titles: cut lineage so the ranking runs once for both uses below.
+    chosen = A.chosen_titles(top).select("content_id").checkpoint(eager=True)
     hist = H.playback_histogram(A.restrict_to_titles(rows, chosen))
     valid = hist.groupBy("content_id").agg(F.sum("log_count").alias("valid_rows"))
     clipped = H.peak_minutes(hist, k).groupBy("content_id").agg(F.sum("log_count").alias("clip_rows"))
