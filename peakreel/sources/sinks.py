@@ -65,6 +65,8 @@ def read_or_none(spark, path: str, fmt: str = "parquet", schema=None) -> DataFra
     Pass the table's ``schema`` when it has partition columns: otherwise Spark
     infers their types from the folder names (a day '20230904' becomes a number).
     """
+    if not path_exists(spark, path):
+        return None
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -74,6 +76,18 @@ def read_or_none(spark, path: str, fmt: str = "parquet", schema=None) -> DataFra
         return None
 
 
+def _hadoop_path(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def written_partitions(spark, path: str, column: str) -> list[str]:
     """Values of a partition column already present in a table (one entry per partition)."""
     table = read_or_none(spark, path, schema=f"{column} string")
@@ -84,10 +98,8 @@ def written_partitions(spark, path: str, column: str) -> list[str]:
 
 def remove_own_folder(spark, path: str) -> None:
     """Delete a folder this job created in the same run (a staging copy), on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(conf).delete(hpath, True)
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def upsert_partitions(spark, updates: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str],
