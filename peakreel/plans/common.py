@@ -32,7 +32,3 @@ def on_demand_day(spark: SparkSession, root: str, day: str | None) -> tuple[Data
     log = tables.bookmarks(spark, root)
     day = resolve_day(log, day)
     return on_demand(log.where(folder_matches(day))), day
-
-
-def with_log_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("log_date", log_date("log_file"))

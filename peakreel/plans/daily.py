@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from peakreel.operators import audience as A
 from peakreel.operators import histogram as H
 from peakreel.plans.common import on_demand_day, resolve_day
-from peakreel.plans.sqlparts import (DAY_ROWS_CTE, DEFAULT_DAY_SQL, PROGRAMS_CTE, hms_sql, histogram_cte)
+from peakreel.plans.sqlparts import DAY_ROWS_CTE, PROGRAMS_CTE, hms_sql, histogram_cte
 from peakreel.session import job_dir
 from peakreel.sources import tables
 from peakreel.sources.sinks import publish_manifests, write_table

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakreel.functions.logfile import folder_matches, log_date
+from peakreel.functions.logfile import log_date
 from peakreel.operators import audience as A
 from peakreel.operators import histogram as H
 from peakreel.operators.ranking import first_rows
@@ -51,6 +51,7 @@ MANIFEST_SPAN = "2023090*"
 
 
 def _like(pattern: str) -> str:
+    """A day-folder pattern as an SQL LIKE pattern (for the expected-result SQL)."""
     return pattern.replace("*", "%").replace("?", "_")
 
 
