@@ -54,4 +54,7 @@ def folder_matches(pattern: str, log_file: Column | str = "log_file") -> Column:
     if "*" not in pattern and "?" not in pattern:
         # An exact day: a prefix test that Parquet can prune on.
         return col.startswith(pattern + "/")
-    return log_folder(col).like(day_pattern_to_like(pattern))
+    cut = min(i for i in (pattern.find("*"), pattern.find("?")) if i >= 0)
+    matches = log_folder(col).like(day_pattern_to_like(pattern))
+    # The literal part before the first wildcard also reaches the scan as a prefix test.
+    return col.startswith(pattern[:cut]) & matches if cut else matches

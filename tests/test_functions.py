@@ -88,3 +88,26 @@ def test_day_pattern_to_like():
     assert day_pattern_to_like("2023090?") == "2023090_"
     assert day_pattern_to_like("2023*") == "2023%"
     assert day_pattern_to_like("a_b%") == "a\\_b\\%"
+
+
+def test_scan_bookmarks_day_and_pattern(spark):
+    from peakreel.sources.tables import scan_bookmarks
+    from tests.conftest import data_dir
+    root = data_dir("sf0.001")
+    one = scan_bookmarks(spark, root, "20230905")
+    assert {r[0] for r in one.select("log_date").distinct().collect()} == {"20230905"}
+    span = scan_bookmarks(spark, root, "2023090?")
+    assert {r[0] for r in span.select("log_date").distinct().collect()} == {f"2023090{d}" for d in range(4, 10)}
+    assert scan_bookmarks(spark, root, "*").count() == spark.read.parquet(f"{root}/bookmark.parquet").count()
+    with pytest.raises(FileNotFoundError):
+        scan_bookmarks(spark, root, "20991231")
+    with pytest.raises(FileNotFoundError):
+        scan_bookmarks(spark, root, "1999*")
+
+
+def test_pattern_prefix_reaches_the_scan(spark, capsys):
+    from peakreel.functions.logfile import folder_matches
+    from tests.conftest import data_dir
+    df = spark.read.parquet(f"{data_dir('sf0.001')}/bookmark.parquet").where(folder_matches("2023090?"))
+    df.explain()
+    assert "StringStartsWith(log_file,2023090)" in capsys.readouterr().out
