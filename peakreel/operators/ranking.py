@@ -9,11 +9,13 @@ programs of a catalogue that grows with the data needs a distributed rank:
 3. count rows per (partition, group) - a table bounded by partitions + groups;
 4. prefix-sum those counts per group and join the offsets back.
 
-The input is checkpointed first (to the shared folder of
-``spark.checkpoint.dir``): both branches then read the same stored rows, so
-the range bounds, partition indexes and positions agree on both sides and a
-lost task recomputes the same numbers. Ranked tables are aggregates (one row
-per program), small next to the logs they summarise.
+The numbered rows are checkpointed (to the shared folder of
+``spark.checkpoint.dir``) before they feed both branches. Spark samples the
+range bounds with a seed tied to the plan, so two separately planned range
+exchanges may cut the data at different places; reading one stored copy
+makes the partition indexes and positions agree on both sides, and a lost
+task reads the same numbers again. Ranked tables are aggregates (one row per
+program), small next to the logs they summarise.
 """
 
 from __future__ import annotations
@@ -35,12 +37,12 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df = df.checkpoint(eager=True)
     keys = [F.col(g).asc_nulls_last() for g in groups] + list(order)
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright("_rid", _ROW_BITS))
-              .withColumn("_local", F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1)))
+              .withColumn("_local", F.col("_rid").bitwiseAND((1 << _ROW_BITS) - 1))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)]
     gkeys = [f"_g{i}" for i in range(len(groups))]

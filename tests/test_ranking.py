@@ -16,7 +16,8 @@ from peakreel.operators.ranking import ordered_rank
 def test_ordered_rank_matches_row_number(spark, partitions, grouped):
     rnd = random.Random(partitions)
     # Invented rows: many ties on the score, a hot group, and null group keys.
-    rows = [(rnd.choice(["g1", "g1", "g1", "g2", None]), f"k{i:04d}", rnd.randint(0, 5)) for i in range(400)]
+    # Enough rows that Spark samples (rather than reads all) keys to set range bounds.
+    rows = [(rnd.choice(["g1", "g1", "g1", "g2", None]), f"k{i:05d}", rnd.randint(0, 50)) for i in range(6000)]
     df = spark.createDataFrame(rows, "g string, key string, score int").repartition(5)
     order = [F.col("score").desc(), F.col("key").asc()]
     groups = ["g"] if grouped else []
