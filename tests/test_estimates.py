@@ -9,7 +9,7 @@ from peakreel.plans.sqlparts import DAY_ROWS_CTE
 from tests.conftest import data_dir, duck_views
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_program_viewer_estimates(spark, folder):
     root = data_dir(folder)
     exact = dict(((r[0], r[1]), r[2]) for r in duck_views(root).execute("""
@@ -22,7 +22,7 @@ def test_program_viewer_estimates(spark, folder):
         assert abs(est[key] - true) <= 0.05 * true, (key, est[key], true)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_title_viewer_estimates(spark, folder):
     root = data_dir(folder)
     exact = {r[0]: (r[1], r[2]) for r in duck_views(root).execute("""
@@ -35,7 +35,7 @@ def test_title_viewer_estimates(spark, folder):
         assert abs(est[key][1] - true) <= 0.05 * true, (key, est[key], true)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_median_position_rank(spark, folder):
     root = data_dir(folder)
     positions = {}
