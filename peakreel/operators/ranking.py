@@ -66,7 +66,8 @@ def first_rows(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
 
     Written as ``row_number() <= k`` so that Spark plans a partial group limit
     before the shuffle: only k rows per group and task cross the network, which
-    keeps hot groups cheap.
+    keeps hot groups cheap. With no partition columns (a global top-k) the
+    final window sees at most k rows per task.
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
