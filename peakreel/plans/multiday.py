@@ -46,6 +46,26 @@ dranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY log_date ORDER BY vie
 DAILY_PROGRAM_RANKING_SQL = f"""WITH {_DATED_CTE}
 SELECT log_date, rank, program_id, content_id, viewers FROM dranked"""
 
+def program_viewer_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day audience of every program: viewers, the previous log day's viewers and the change.
+
+    The previous day is the program's previous day with on-demand rows (null when
+    none). A program's window holds one row per day, so it stays small however
+    large the program's audience is.
+    """
+    from pyspark.sql import Window
+    rows = _dated_on_demand(spark, root)
+    audience = A.program_audience(rows, tables.vod(spark, root), DAY).select("log_date", "program_id", "viewers")
+    w = Window.partitionBy("program_id").orderBy("log_date")
+    prev = F.lag("viewers").over(w)
+    return audience.select("log_date", "program_id", "viewers", prev.alias("prev_viewers"),
+                           (F.col("viewers") - prev).alias("change"))
+
+
+PROGRAM_VIEWER_TREND_SQL = f"""WITH {_DATED_CTE}
+SELECT log_date, program_id, viewers, lag(viewers) OVER w AS prev_viewers, viewers - lag(viewers) OVER w AS change
+FROM dprog WINDOW w AS (PARTITION BY program_id ORDER BY log_date)"""
+
 RANKING_SPAN = "2023090?"
 MANIFEST_SPAN = "2023090*"
 
