@@ -155,7 +155,7 @@ def daily_highlight_manifests(spark: SparkSession, root: str, day: str | None =
         raise ValueError("the number of titles must not be negative")
     rows, day = on_demand_day(spark, root, day)
     manifests = H.build_manifests(day_highlights(rows, tables.vod(spark, root), n, k), k)
-    out = job_dir(spark, "daily_highlight_manifests", out_dir)
+    out = job_dir(spark, "daily_highlight_manifests", out_dir, root)
     run = write_table(manifests, f"{out}/runs/day={day}")
     publish_manifests(run, f"{out}/manifests")
     return run
@@ -176,7 +176,7 @@ def daily_highlight_run(spark: SparkSession, root: str, day: str | None = None,
     ``<out>/render_plan/day=<day>`` and returned from there.
     """
     from peakreel.operators.render import conventional_videos, render_plan
-    out = job_dir(spark, "daily_highlight_run", out_dir)
+    out = job_dir(spark, "daily_highlight_run", out_dir, root)
     day = resolve_day(tables.bookmarks(spark, root), day)
     manifests = daily_highlight_manifests(spark, root, day, n, k, out_dir=out)
     clips = manifests.select("content_id", F.posexplode("clips").alias("clip_index", "clip")).select(

@@ -100,7 +100,7 @@ def range_highlight_manifests(spark: SparkSession, root: str, pattern: str = MAN
     """
     rows, _ = on_demand_day(spark, root, pattern)
     manifests = H.build_manifests(day_highlights(rows, tables.vod(spark, root), n, k), k)
-    out = job_dir(spark, "range_highlight_manifests", out_dir)
+    out = job_dir(spark, "range_highlight_manifests", out_dir, root)
     safe = pattern.replace("*", "_any_").replace("?", "_one_")
     run = write_table(manifests, f"{out}/runs/span={safe}")
     publish_manifests(run, f"{out}/manifests")
@@ -136,7 +136,7 @@ def highlights_backfill(spark: SparkSession, root: str, n: int = REPORT_N, k: in
     resumes with the missing days. Each day's partition is replaced as a whole
     at commit (dynamic partition overwrite), never partly.
     """
-    out = job_dir(spark, "highlights_backfill", out_dir)
+    out = job_dir(spark, "highlights_backfill", out_dir, root)
     path = f"{out}/clips"
     done = written_partitions(spark, path, "log_date")
     rows = _dated_on_demand(spark, root)

@@ -171,7 +171,7 @@ def highlight_render_plan(spark: SparkSession, root: str, out_dir: str | None =
     The plan goes to ``<out>/plan``; manifests that are no JSON object or hold
     no clips go to ``<out>/unparsable`` with their path and reason.
     """
-    out = job_dir(spark, "highlight_render_plan", out_dir)
+    out = job_dir(spark, "highlight_render_plan", out_dir, root)
     cur = current(spark, root)
     reason = (F.when(~F.col("is_object"), "not_json_object")
               .when(F.coalesce(F.col("clip_count"), F.lit(0)) == 0, "no_clips"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -48,8 +49,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """Output folder of a job: the given one, else ``<shared folder>/<name>``."""
+def job_dir(spark: SparkSession, name: str, out_dir: str | None = None, source: str | None = None) -> str:
+    """Output folder of a job: the given one, else ``<shared folder>/<name>-<source key>``.
+
+    The default folder is keyed by the input folder, so resumable jobs (backfills,
+    merges, streams with checkpoints) resume only over the same input and never
+    mix the results of different inputs.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return os.path.join(shared_dir(spark), name)
+    suffix = "-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12] if source else ""
+    return os.path.join(shared_dir(spark), name + suffix)
