@@ -161,6 +161,26 @@ def daily_highlight_manifests(spark: SparkSession, root: str, day: str | None =
     return run
 
 
+def daily_highlight_manifests_from_csv(spark: SparkSession, log_root: str, catalog_csv: str, day: str,
+                                       n: int = DEFAULT_N, k: int = H.DEFAULT_K,
+                                       out_dir: str | None = None) -> DataFrame:
+    """The daily job over the raw layout: ``<log_root>/<day>/<day>_*_bookmark.csv`` and a catalogue CSV.
+
+    Same rules and outputs as ``daily_highlight_manifests``; only the readers differ
+    (positional CSV columns with declared text schemas). ``day`` may be a pattern.
+    """
+    if n < 0:
+        raise ValueError("the number of titles must not be negative")
+    rows = A.on_demand(tables.scan_bookmark_csv(spark, log_root, day))
+    vod = tables.scan_vod_csv(spark, catalog_csv)
+    manifests = H.build_manifests(day_highlights(rows, vod, n, k), k)
+    out = job_dir(spark, "daily_highlight_manifests_csv", out_dir, log_root)
+    safe = day.replace("*", "_any_").replace("?", "_one_")
+    run = write_table(manifests, f"{out}/runs/day={safe}")
+    publish_manifests(run, f"{out}/manifests")
+    return run
+
+
 DAILY_HIGHLIGHT_MANIFESTS_SQL = f"""WITH {DAY_ROWS_CTE}, {PROGRAMS_CTE},
 chosen_rows AS (SELECT * FROM day_rows WHERE content_id IN (SELECT content_id FROM ranked WHERE rank <= {DEFAULT_N})),
 {histogram_cte('chosen_rows')}

@@ -176,3 +176,15 @@ def test_side_table_by_kind(spark):
     from tests.conftest import data_dir
     assert scan_side_table(spark, data_dir("sf0.001"), "live").columns[0] == "channel_id"
     assert scan_side_table(spark, data_dir("sf0.001"), "member").columns[0] == "user_id"
+
+
+def test_daily_job_over_raw_csv_layout(spark, fixture_root, tmp_path):
+    from peakreel.plans.daily import daily_highlight_manifests_from_csv
+    out = str(tmp_path / "out")
+    run = daily_highlight_manifests_from_csv(spark, fixture_root, os.path.join(fixture_root, "content/vod.csv"),
+                                             "20170101", n=3, out_dir=out)
+    got = {r.content_id: [(c.start_time, c.end_time) for c in r.clips] for r in run.collect()}
+    assert got == {"E1": [("00:59:00", "01:00:00"), ("00:05:00", "00:06:00"), ("01:02:00", "01:03:00")],
+                   "E3": [("23:59:00", "24:00:00")], "E4": [("00:00:00", "00:01:00"), ("00:02:00", "00:03:00")]}
+    stored = {r.content_id: r.clip_number for r in read_manifest_store(spark, f"{out}/manifests").collect()}
+    assert stored == {"E1": 3, "E3": 3, "E4": 3}
