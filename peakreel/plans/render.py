@@ -194,6 +194,21 @@ UNION ALL SELECT DISTINCT content_id, 'reel', NULL, source_path, NULL, NULL,
     {_name_sql('highlight', False, _DOT_EXT).replace('v.', '')} FROM c"""
 
 
+def render_plan_from_manifests(spark: SparkSession, manifest_path: str, flat_files: bool = False,
+                               video_dir: str = R.VIDEO_DIR, out_dir: str = R.OUT_DIR) -> DataFrame:
+    """The render plan of manifests on disk, each title's video being ``video_dir/<id>.mp4``.
+
+    ``manifest_path`` is a store written by the daily job (``content_id=<id>/``
+    folders) or, with ``flat_files``, a folder or glob of ``<id>.json`` files.
+    """
+    from peakreel.sources.sinks import read_manifest_files, read_manifest_store
+    nested = read_manifest_files(spark, manifest_path) if flat_files else read_manifest_store(spark, manifest_path)
+    exploded = nested.select("content_id", F.posexplode("clips").alias("clip_index", "clip")).select(
+        "content_id", F.col("clip_index").cast("int"), F.col("clip.start_time").alias("start_time"),
+        F.col("clip.end_time").alias("end_time"))
+    return R.render_plan(exploded, R.conventional_videos(exploded, video_dir), out_dir)
+
+
 def stale_manifests(spark: SparkSession, root: str, day: str | None = None, k: int = H.DEFAULT_K) -> DataFrame:
     """Current manifests whose clip starts differ from the top minutes a day's logs now give."""
     cur = current(spark, root).where(F.col("is_object"))

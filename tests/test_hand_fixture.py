@@ -188,3 +188,20 @@ def test_daily_job_over_raw_csv_layout(spark, fixture_root, tmp_path):
                    "E3": [("23:59:00", "24:00:00")], "E4": [("00:00:00", "00:01:00"), ("00:02:00", "00:03:00")]}
     stored = {r.content_id: r.clip_number for r in read_manifest_store(spark, f"{out}/manifests").collect()}
     assert stored == {"E1": 3, "E3": 3, "E4": 3}
+
+
+def test_render_plan_from_flat_manifest_files(spark, tmp_path):
+    from peakreel.plans.render import render_plan_from_manifests
+    folder = tmp_path / "json"
+    folder.mkdir()
+    # An invented manifest with two clips in rank order.
+    (folder / "E1.json").write_text('{"clip_number": 3, "clips": [{"start_time": "00:59:00", "end_time": "01:00:00"},'
+                                    ' {"start_time": "00:05:00", "end_time": "00:06:00"}]}')
+    plan = render_plan_from_manifests(spark, str(folder), flat_files=True)
+    got = sorted((r.kind, r.clip_index if r.clip_index is not None else -1, r.end_time or "", r.output_path)
+                 for r in plan.collect())
+    assert got == [("clip", 0, "01:00:00", "./clips/E1_clip_0.mp4"), ("clip", 1, "00:06:00", "./clips/E1_clip_1.mp4"),
+                   ("preview", 0, "00:59:10", "./clips/E1_gif_0.gif"), ("preview", 1, "00:05:10", "./clips/E1_gif_1.gif"),
+                   ("reel", -1, "", "./clips/E1_highlight.mp4"), ("thumbnail", 0, "", "./clips/E1_thumbnail_0.jpg"),
+                   ("thumbnail", 1, "", "./clips/E1_thumbnail_1.jpg")]
+    assert {r.source_path for r in plan.collect()} == {"./videos/E1.mp4"}
