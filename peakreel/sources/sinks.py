@@ -114,20 +114,21 @@ def upsert_partitions(spark, updates: DataFrame, table: str, keys: Sequence[str]
     """
     stored = read_or_none(spark, table, schema=updates.schema)
     if stored is None:
-        merged = updates
-    else:
-        touched = updates.select(*partition_by)
-        if delete_keys is not None:
-            touched = touched.unionByName(delete_keys.select(*partition_by))
-        touched = touched.distinct()
-        kept = stored.select(*updates.columns).join(touched, [stored[p].eqNullSafe(touched[p]) for p in partition_by],
-                                                    "left_semi")
-        gone = updates.select(*keys)
-        if delete_keys is not None:
-            gone = gone.unionByName(delete_keys.select(*keys))
-        gone = gone.distinct().select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        kept = kept.join(gone, [kept[k].eqNullSafe(gone[f"_k_{k}"]) for k in keys], "left_anti")
-        merged = kept.unionByName(updates)
+        # Nothing stored yet: no read-write cycle, so no staging copy is needed.
+        overwrite_partitions(updates, table, partition_by)
+        return
+    touched = updates.select(*partition_by)
+    if delete_keys is not None:
+        touched = touched.unionByName(delete_keys.select(*partition_by))
+    touched = touched.distinct()
+    kept = stored.select(*updates.columns).join(touched, [stored[p].eqNullSafe(touched[p]) for p in partition_by],
+                                                "left_semi")
+    gone = updates.select(*keys)
+    if delete_keys is not None:
+        gone = gone.unionByName(delete_keys.select(*keys))
+    gone = gone.distinct().select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    kept = kept.join(gone, [kept[k].eqNullSafe(gone[f"_k_{k}"]) for k in keys], "left_anti")
+    merged = kept.unionByName(updates)
     stage_and_swap(spark, merged, table, partition_by)
 
 
