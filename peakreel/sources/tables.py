@@ -122,3 +122,30 @@ def register_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         df.createOrReplaceTempView(view)
         views[view] = df
     return views
+
+
+# Raw layout of the side tables, relative to the data root, by view name.
+CSV_SIDE_FILES = {"content": "content/live.csv", "movie": "content/movie.csv", "vod": "content/vod.csv",
+                  "member": "member/member.csv"}
+
+
+def read_positional_csv(spark: SparkSession, path: str, width: int = 10) -> DataFrame:
+    """A header-less CSV as ``width`` text columns ``_c0 ...``; short rows are padded with nulls."""
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    return spark.read.schema(schema).option("header", "false").csv(path)
+
+
+def register_csv_views(spark: SparkSession, root: str, day: str, width: int = 10) -> dict[str, DataFrame]:
+    """Expose the raw CSV layout to SQL under the job's view names, with positional text columns.
+
+    ``bookmark`` reads ``<root>/<day>/<day>_*_bookmark.csv`` (ten columns) and the
+    four catalogues read ``content/live.csv`` (view ``content``), ``content/movie.csv``,
+    ``content/vod.csv`` and ``member/member.csv``, each as ``width`` text columns.
+    """
+    bookmark_path = f"{root.rstrip('/')}/{day}/{day}_*_bookmark.csv"
+    views = {"bookmark": spark.read.schema(schemas.BOOKMARK_CSV).option("header", "false").csv(bookmark_path)}
+    for view, rel in CSV_SIDE_FILES.items():
+        views[view] = read_positional_csv(spark, f"{root.rstrip('/')}/{rel}", width)
+    for view, df in views.items():
+        df.createOrReplaceTempView(view)
+    return views

@@ -51,8 +51,11 @@ TIMELINE = [("E1", 299999, 1), ("E1", 300000, 2), ("E1", 300400, 3), ("E1", 3010
 @pytest.fixture(scope="module")
 def fixture_root(tmp_path_factory):
     root = tmp_path_factory.mktemp("logs")
+    # Invented side catalogues: two live channels, one movie, two members (one with a short row).
     files = {"20170101/20170101_00_bookmark.csv": DAY1_H00, "20170101/20170101_01_bookmark.csv": DAY1_H01,
-             "20170102/20170102_00_bookmark.csv": DAY2_H00, "content/vod.csv": VOD}
+             "20170102/20170102_00_bookmark.csv": DAY2_H00, "content/vod.csv": VOD,
+             "content/live.csv": "K001,News\nK002,Sports\n", "content/movie.csv": "MV000001,Film,120\n",
+             "member/member.csv": "u1,2016-01-01,1990,F\nu2\n"}
     for rel, text in files.items():
         path = os.path.join(root, rel)
         os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -205,3 +208,16 @@ def test_render_plan_from_flat_manifest_files(spark, tmp_path):
                    ("reel", -1, "", "./clips/E1_highlight.mp4"), ("thumbnail", 0, "", "./clips/E1_thumbnail_0.jpg"),
                    ("thumbnail", 1, "", "./clips/E1_thumbnail_1.jpg")]
     assert {r.source_path for r in plan.collect()} == {"./videos/E1.mp4"}
+
+
+def test_sql_views_over_the_raw_layout(spark, fixture_root):
+    from peakreel.sources.tables import register_csv_views
+    register_csv_views(spark, fixture_root, "20170101")
+    counts = {v: spark.table(v).count() for v in ("bookmark", "content", "movie", "vod", "member")}
+    assert counts == {"bookmark": 21, "content": 2, "movie": 1, "vod": 7, "member": 2}
+    ranked = spark.sql("""
+        SELECT v._c3 AS program_id, count(DISTINCT b._c4) AS viewers
+        FROM bookmark b JOIN (SELECT DISTINCT _c1, _c3 FROM vod) v ON b._c7 = v._c1
+        WHERE b._c5 = 'V' GROUP BY v._c3""").collect()
+    assert {r.program_id: r.viewers for r in ranked} == {"P1": 5, "P2": 2, "P3": 2, None: 1}
+    assert spark.table("member").where("_c0 = 'u2'").first()["_c1"] is None
