@@ -28,8 +28,11 @@ def log_hour(log_file: Column | str = "log_file") -> Column:
 
 def file_hour_start(log_file: Column | str = "log_file") -> Column:
     """The instant at which the file's hour starts (UTC), independent of the session zone."""
-    day = F.to_date(log_date(log_file), "yyyyMMdd")
-    seconds = F.unix_date(day).cast("bigint") * 86400 + log_hour(log_file).cast("bigint") * 3600
+    col = F.col(log_file) if isinstance(log_file, str) else log_file
+    # Built from integer parts: cheaper per row than parsing the day with a date pattern.
+    day = F.make_date(F.substring(col, 1, 4).try_cast("int"), F.substring(col, 5, 2).try_cast("int"),
+                      F.substring(col, 7, 2).try_cast("int"))
+    seconds = F.unix_date(day).cast("bigint") * 86400 + log_hour(col).cast("bigint") * 3600
     return F.timestamp_seconds(seconds)
 
 

@@ -26,12 +26,18 @@ def position_seconds(media_time: Column | str) -> Column:
 
     '01:02:03', '1:2:3', '01:02:03.5' and '2017-01-01 01:02:03' give 3723, '01:02'
     gives 3720 and '24:00:00' gives 86400; the fraction is dropped.
+
+    The pattern only validates; fields are then cut with plain string functions
+    (cheaper than one regex extraction per field). Valid text has at most one
+    blank or 'T' (after the date) and one or two colons, so the cuts are exact.
     """
     text = F.trim(_c(media_time))
-    hours = F.regexp_extract(text, POSITION_PATTERN, 1).cast("bigint")
-    minutes = F.regexp_extract(text, POSITION_PATTERN, 2).cast("bigint")
-    seconds = F.regexp_extract(text, POSITION_PATTERN, 3)
-    seconds = F.when(seconds == "", F.lit(0)).otherwise(seconds).cast("bigint")
+    clock = F.substring_index(F.substring_index(text, " ", -1), "T", -1)
+    hours = F.substring_index(clock, ":", 1).cast("bigint")
+    minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).cast("bigint")
+    colons = F.length(clock) - F.length(F.translate(clock, ":", ""))
+    seconds = F.when(colons == 2, F.substring_index(F.substring_index(clock, ":", -1), ".", 1).cast("bigint")
+                     ).otherwise(F.lit(0).cast("bigint"))
     return F.when(text.rlike(POSITION_PATTERN), hours * 3600 + minutes * 60 + seconds)
 
 
