@@ -11,13 +11,18 @@ from peakreel.streaming import jobs as streaming
 
 _MODULES = (logs, daily, multiday, render, timeline, ingest, approx, streaming)
 
-# Job functions are the public functions of the job modules whose first two
-# parameters are (spark, root).
-JOBS: dict[str, Callable[..., DataFrame]] = {}
-for _module in _MODULES:
-    for _name in dir(_module):
-        _fn = getattr(_module, _name)
-        code = getattr(_fn, "__code__", None)
-        if (callable(_fn) and not _name.startswith("_") and getattr(_fn, "__module__", "") == _module.__name__
-                and code is not None and code.co_varnames[:2] == ("spark", "root")):
-            JOBS[_name] = _fn
+
+def _jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Public functions of the job modules whose first two parameters are (spark, root)."""
+    found = {}
+    for module in _MODULES:
+        for name in dir(module):
+            fn = getattr(module, name)
+            code = getattr(fn, "__code__", None)
+            if (not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
+                    and code is not None and code.co_varnames[:2] == ("spark", "root")):
+                found[name] = fn
+    return found
+
+
+JOBS: dict[str, Callable[..., DataFrame]] = _jobs()
