@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakreel.functions.logfile import log_date
+from peakreel.functions.logfile import log_date, log_hour
 from peakreel.functions.mediatime import clip_bounds
 from peakreel.operators import histogram as H
 from peakreel.operators import sketches as S
@@ -58,3 +58,22 @@ def approx_peak_minutes(spark: SparkSession, root: str, day: str | None = None,
     start_time, end_time = clip_bounds(start)
     return heavy.select("content_id", "clip_index", start.alias("start_sec"), (start + 60).alias("end_sec"),
                         start_time.alias("start_time"), end_time.alias("end_time"), "est_count")
+
+
+def hourly_title_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, hourly log file and on-demand title: plays and a HyperLogLog sketch of its viewers.
+
+    Stored as a table, these sketches answer distinct-viewer questions for any
+    span of hours or days by merging (``operators.sketches.merge_sketches``)
+    without reading the log again.
+    """
+    rows = on_demand(tables.bookmarks(spark, root)).withColumn("log_date", log_date("log_file")).withColumn(
+        "log_hour", log_hour("log_file"))
+    return S.title_sketches(rows, ["log_date", "log_hour"])
+
+
+def title_hour_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and estimated distinct viewers per day, hourly file and on-demand title, from hourly sketches."""
+    sketches = hourly_title_sketches(spark, root)
+    return sketches.select("log_date", "log_hour", "content_id", "plays",
+                           F.hll_sketch_estimate("sketch").cast("double").alias("viewers_est"))

@@ -62,3 +62,26 @@ def test_sketch_peaks_match_exact_peaks(spark):
     assert all(est[key][1] >= exact[key][1] for key in exact)
     same = sum(est[key][0] == exact[key][0] for key in exact)
     assert same >= 0.95 * len(exact)
+
+
+def test_hourly_sketches_and_their_merge(spark):
+    from peakreel.operators.sketches import merge_sketches
+    root = data_dir("sf0.01")
+    con = duck_views(root)
+    exact = {(r[0], r[1], r[2]): (r[3], r[4]) for r in con.execute("""
+        SELECT substr(log_file, 1, 8), CAST(substr(split_part(log_file, '/', 2), 10, 2) AS INTEGER), content_id,
+            count(*), count(DISTINCT NULLIF(user_id, ''))
+        FROM bookmark WHERE channel_type = 'V' AND content_id IS NOT NULL GROUP BY ALL""").fetchall()}
+    est = {(r.log_date, r.log_hour, r.content_id): (r.plays, r.viewers_est)
+           for r in approx.title_hour_viewers(spark, root).collect()}
+    assert set(est) == set(exact)
+    for key, (plays, true) in exact.items():
+        assert est[key][0] == plays and abs(est[key][1] - true) <= 0.05 * true
+    # Merging the hourly sketches over whole days matches distinct viewers per day.
+    daily = {(r.log_date, r.content_id): r.viewers_est for r in merge_sketches(
+        approx.hourly_title_sketches(spark, root), ["log_date", "content_id"]).collect()}
+    day_exact = {(r[0], r[1]): r[2] for r in con.execute("""
+        SELECT substr(log_file, 1, 8), content_id, count(DISTINCT NULLIF(user_id, '')) FROM bookmark
+        WHERE channel_type = 'V' AND content_id IS NOT NULL GROUP BY ALL""").fetchall()}
+    assert set(daily) == set(day_exact)
+    assert all(abs(daily[k] - v) <= 0.05 * v for k, v in day_exact.items())
