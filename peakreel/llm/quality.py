@@ -49,7 +49,9 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
 
     Returns ``row`` (the columns named in ``keep``, or all, as a struct, so no input name can clash)
     and the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and
-    ``n_repeat_words``. A null or blank text has zero of everything.
+    ``n_repeat_words``. A null or blank text has zero of everything. The result is checkpointed: the
+    counts serve both the hosts and the documents, and a filter on them would otherwise be merged into
+    the expressions above and repeat them for every word.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     bare = F.translate("text", SPACES, "")
@@ -71,7 +73,7 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), grams.alias("grams"))
     return hashed.select("row", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
-                         _repeat_words(F.col("grams")).alias("n_repeat_words"))
+                         _repeat_words(F.col("grams")).alias("n_repeat_words")).checkpoint()
 
 
 def host_verdicts(measured: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
@@ -116,6 +118,6 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document of ``documents``."""
-    measured = measure(read(spark, root, "documents"), keep=["doc_id", "source"]).checkpoint()
+    measured = measure(read(spark, root, "documents"), keep=["doc_id", "source"])
     return judge(measured, host_verdicts(measured)).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -84,3 +84,12 @@ def chunks(batch: pa.RecordBatch, text: str = "text", limit: int = CHUNK_BYTES)
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def rolling(values: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of every ``n`` consecutive values; empty if there are fewer."""
+    if len(values) < n:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_STEP, len(values)), out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * powers(_BACK, len(values) + 1)[:len(sums) - n])
