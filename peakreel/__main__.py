@@ -22,6 +22,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--n", type=int, help="number of top programs, for jobs that take it")
     parser.add_argument("--k", type=int, help="clips per title, for jobs that take it")
     parser.add_argument("--pattern", help="day-folder pattern ('*', '?') for span jobs")
+    parser.add_argument("--catalog", help="catalogue CSV, for jobs over the raw log layout")
+    parser.add_argument("--flat-files", action="store_true", default=None, help="--root holds flat <id>.json manifests")
     parser.add_argument("--out", help="output folder for jobs that write")
     parser.add_argument("--write", help="also write the returned table as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
@@ -32,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    options = {"day": args.day, "n": args.n, "k": args.k, "pattern": args.pattern, "out_dir": args.out}
+    options = {"day": args.day, "n": args.n, "k": args.k, "pattern": args.pattern, "out_dir": args.out,
+               "catalog_csv": args.catalog, "flat_files": args.flat_files}
     kwargs = {k: v for k, v in options.items() if v is not None and k in accepted}
     result = job(spark, args.root, **kwargs)
     if args.write:

@@ -12,15 +12,18 @@ from peakreel.streaming import jobs as streaming
 _MODULES = (logs, daily, multiday, render, timeline, ingest, approx, streaming)
 
 
+INPUT_PARAMETERS = ("root", "log_root", "manifest_path")
+
+
 def _jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Public functions of the job modules whose first two parameters are (spark, root)."""
+    """Public functions of the job modules that take a session and an input folder first."""
     found = {}
     for module in _MODULES:
         for name in dir(module):
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
             if (not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
-                    and code is not None and code.co_varnames[:2] == ("spark", "root")):
+                    and code is not None and code.co_varnames[0] == "spark" and code.co_varnames[1] in INPUT_PARAMETERS):
                 found[name] = fn
     return found
 

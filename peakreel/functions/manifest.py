@@ -16,8 +16,13 @@ _CLIPS_AS_TEXT = "clips array<string>"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (false for arrays, scalars, bad text, null)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object (false for arrays, scalars, bad text, null).
+
+    ``json_object_keys`` alone stops at the closing brace and accepts single quotes. Strict parsing
+    rejects the quotes; as an element of an array, text after the brace makes a second element or an error.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(body).isNotNull() & F.try_parse_json(body).isNotNull() & alone, F.lit(False))
 
 
 def clips_length(body: Column) -> Column:
@@ -32,7 +37,7 @@ def clip_texts(body: Column) -> Column:
 
 def clip_number(body: Column) -> Column:
     """``clip_number`` as int when it is a JSON number or numeric text, else null."""
-    return F.get_json_object(body, "$.clip_number").try_cast("int")
+    return F.get_json_object(body, "$.clip_number").try_cast("decimal(20,6)").try_cast("int")
 
 
 def element_field(element_text: Column, field: str) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakreel.operators.audience import catalog_pairs, viewer
-from peakreel.operators.ranking import first_rows
 
 # 2^14 registers: relative standard error about 0.8 %, about 16 KiB per group at most.
 LG_CONFIG_K = 14
@@ -53,62 +52,14 @@ def median_positions(positioned: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.percentile_approx("pos_sec", 0.5, accuracy).alias("median_pos_sec"))
 
 
-# Hierarchical Count-Min sketch of minute indexes (0 <= minute < 2**16 covers 999 hours).
-# Levels are prefixes of the minute index, 4 bits apart; the top level (minute >> 12,
-# 16 values) is counted exactly, the others in DEPTH x WIDTH counters each.
-SKETCH_SHIFTS = (8, 4, 0)
-TOP_SHIFT = 12
-FANOUT = 16
-DEPTH = 4
-WIDTH = 64
-BEAM = 16
+# Minutes a title's summary can track: the memory per title, whatever its length or number of plays.
+# With fewer distinct minutes the counts are exact; beyond, a count is off by at most plays / (0.75 * this).
+TRACKED_MINUTES = 1024
 
 
-def _cell(shift: int, row: int, prefix):
-    """Counter column of a prefix at one level and hash row."""
-    return F.pmod(F.xxhash64(F.lit(shift), F.lit(row), prefix), F.lit(WIDTH))
-
-
-def minute_sketches(minutes: DataFrame) -> DataFrame:
-    """Per title, the counters of a hierarchical Count-Min sketch over ``minute`` (bigint).
-
-    Output rows (content_id, level, row, col, n): at most 16 + 3 * DEPTH * WIDTH
-    rows per title, however many rows or distinct minutes the title has.
-    """
-    m = F.col("minute")
-    cells = [F.struct(F.lit(TOP_SHIFT).alias("level"), F.lit(0).alias("row"),
-                      F.shiftright(m, TOP_SHIFT).alias("col"))]
-    for shift in SKETCH_SHIFTS:
-        for row in range(DEPTH):
-            cells.append(F.struct(F.lit(shift).alias("level"), F.lit(row).alias("row"),
-                                  _cell(shift, row, F.shiftright(m, shift)).alias("col")))
-    exploded = minutes.select("content_id", F.inline(F.array(*cells)))
-    return exploded.groupBy("content_id", "level", "row", "col").agg(F.count(F.lit(1)).alias("n"))
-
-
-def sketch_heavy_minutes(sketches: DataFrame, k: int) -> DataFrame:
-    """Each title's k heaviest minutes by a top-down search of its sketch.
-
-    The exact top level gives the first candidates; each level expands the
-    ``BEAM`` best prefixes into their 16 children, estimates every child as the
-    minimum of its DEPTH counters (an over-estimate), and keeps the best again.
-    Output: content_id, clip_index (0-based), minute, est_count.
-    """
-    order = [F.col("est").desc(), F.col("prefix").asc()]
-    cand = sketches.where(F.col("level") == TOP_SHIFT).select(
-        "content_id", F.col("col").alias("prefix"), F.col("n").alias("est"))
-    cand = first_rows(cand, ["content_id"], order, BEAM).drop("_rank")
-    for shift in SKETCH_SHIFTS:
-        children = cand.select("content_id", F.explode(F.sequence(
-            F.col("prefix") * FANOUT, F.col("prefix") * FANOUT + (FANOUT - 1))).alias("prefix"))
-        probes = children.select("content_id", "prefix", F.inline(F.array(*[
-            F.struct(F.lit(r).alias("row"), _cell(shift, r, F.col("prefix")).alias("col")) for r in range(DEPTH)])))
-        level = sketches.where(F.col("level") == shift).select("content_id", "row", "col", "n")
-        est = probes.join(level, ["content_id", "row", "col"]).groupBy("content_id", "prefix").agg(
-            F.min("n").alias("est"), F.count(F.lit(1)).alias("_hits"))
-        # A child missing from any hash row has an estimate of 0 and is dropped.
-        est = est.where(F.col("_hits") == DEPTH).drop("_hits")
-        cand = first_rows(est, ["content_id"], order, BEAM if shift else k).drop("_rank")
-    ranked = first_rows(cand, ["content_id"], order, k, "_rank")
-    return ranked.select("content_id", (F.col("_rank") - 1).cast("int").alias("clip_index"),
-                         F.col("prefix").alias("minute"), F.col("est").alias("est_count"))
+def heavy_minutes(minutes: DataFrame, k: int, tracked: int = TRACKED_MINUTES) -> DataFrame:
+    """Each title's k most frequent values of ``minute``: content_id, clip_index (0-based), minute, est_count."""
+    top = minutes.groupBy("content_id").agg(F.expr(f"approx_top_k(minute, {k}, {tracked})").alias("top"))
+    ordered = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("minute"))))
+    return top.select("content_id", F.posexplode(ordered).alias("clip_index", "t")).select(
+        "content_id", "clip_index", "t.minute", (-F.col("t.less")).alias("est_count"))

@@ -47,13 +47,13 @@ def approx_median_position(spark: SparkSession, root: str, day: str | None = Non
 def approx_peak_minutes(spark: SparkSession, root: str, day: str | None = None, k: int = H.DEFAULT_K) -> DataFrame:
     """Each title's k most played minutes of a day from a fixed-size frequency sketch per title.
 
-    Counts are Count-Min estimates (never below the true count); memory per
-    title is fixed, instead of one counter per distinct minute.
+    Memory per title is fixed (``operators.sketches.TRACKED_MINUTES``), instead of one counter per
+    distinct minute; equal counts may order differently from an exact ranking.
     """
     rows, _ = on_demand_day(spark, root, day)
     positioned = H.with_positions(rows).where(F.col("content_id").isNotNull() & F.col("start_sec").isNotNull())
     minutes = positioned.select("content_id", (F.col("start_sec") / 60).cast("bigint").alias("minute"))
-    heavy = S.sketch_heavy_minutes(S.minute_sketches(minutes), k)
+    heavy = S.heavy_minutes(minutes, k)
     start = F.col("minute") * 60
     start_time, end_time = clip_bounds(start)
     return heavy.select("content_id", "clip_index", start.alias("start_sec"), (start + 60).alias("end_sec"),

@@ -7,7 +7,7 @@ costs one row per task, never a task full of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakreel.functions.logfile import file_hour_start, log_date, log_hour
@@ -195,20 +195,14 @@ TOP_USERS = 20
 def heaviest_users(spark: SparkSession, root: str, top: int = TOP_USERS) -> DataFrame:
     """Per day, the accounts writing the most on-demand rows, with their share of the day."""
     rows = on_demand(tables.bookmarks(spark, root)).withColumn("log_date", log_date("log_file"))
-    # One rollup gives per-(day, user) rows and each day's total (grouping id 1) in a
-    # single pass. The total row sorts first in its day, so after the partial top-k
-    # every day's <= top + 1 rows carry their own denominator: no second scan, no join.
-    agg = rows.rollup("log_date", "user_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("content_id").alias("titles"),
-        F.grouping_id().alias("_g"))
-    valid_user = F.col("user_id").isNotNull() & (F.col("user_id") != "")
-    keep = agg.where(((F.col("_g") == 0) & valid_user) | ((F.col("_g") == 1) & F.col("log_date").isNotNull()))
-    order = [F.col("_g").desc(), F.col("rows").desc(), F.col("user_id").asc()]
-    ranked = first_rows(keep, ["log_date"], order, top + 1, "_pos")
-    day_rows = F.max(F.when(F.col("_g") == 1, F.col("rows"))).over(Window.partitionBy("log_date"))
-    return ranked.withColumn("_day_rows", day_rows).where(F.col("_g") == 0).select(
-        "log_date", (F.col("_pos") - 1).cast("int").alias("user_rank"), "user_id", "rows", "titles",
-        (F.col("rows") / F.col("_day_rows")).alias("share"))
+    # Counted per title first, so the distinct titles of a user are rows to count, and each day's
+    # total is summed from the same small table.
+    per_title = rows.groupBy("log_date", "user_id", "content_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_user = per_title.groupBy("log_date", "user_id").agg(F.sum("rows").alias("rows"), F.count("content_id").alias("titles"))
+    days = per_user.groupBy("log_date").agg(F.sum("rows").alias("day_rows"))
+    ranked = first_rows(per_user.where("user_id <> ''"), ["log_date"], [F.col("rows").desc(), F.col("user_id").asc()], top, "user_rank")
+    return ranked.join(days, "log_date").select(
+        "log_date", F.col("user_rank").cast("int"), "user_id", "rows", "titles", (F.col("rows") / F.col("day_rows")).alias("share"))
 
 
 HEAVIEST_USERS_SQL = f"""WITH r AS (SELECT substr(log_file, 1, 8) AS log_date, * FROM bookmark WHERE channel_type = 'V'),

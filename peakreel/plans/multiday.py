@@ -132,18 +132,17 @@ def highlights_backfill(spark: SparkSession, root: str, n: int = REPORT_N, k: in
                         out_dir: str | None = None) -> DataFrame:
     """Run the daily highlight rules for every log day not yet written, one partition per day.
 
-    Days already present under ``<out>/clips`` are skipped, so a stopped run
-    resumes with the missing days. Each day's partition is replaced as a whole
-    at commit (dynamic partition overwrite), never partly.
+    Each day is written with a commit of its own, and days already present under
+    ``<out>/clips`` are skipped, so a stopped run keeps what it finished and resumes
+    with the missing days, reading only their part of the log.
     """
     out = job_dir(spark, "highlights_backfill", out_dir, root)
     path = f"{out}/clips"
-    done = written_partitions(spark, path, "log_date")
-    rows = _dated_on_demand(spark, root)
-    if done:
-        rows = rows.where(~F.col("log_date").isin(done))
-    clips = backfill_clips(rows, tables.vod(spark, root), n, k)
-    overwrite_partitions(clips, path, ["log_date"])
+    days = {r[0] for r in tables.bookmarks(spark, root).select(log_date("log_file")).distinct().collect() if r[0]}
+    vod = tables.vod(spark, root)
+    for day in sorted(days - set(written_partitions(spark, path, "log_date"))):
+        rows, _ = on_demand_day(spark, root, day)
+        overwrite_partitions(backfill_clips(rows.withColumn("log_date", F.lit(day)), vod, n, k), path, ["log_date"])
     return spark.read.schema(
         "program_rank int, content_id string, clip_index int, start_sec bigint, start_time string, "
         "end_time string, log_count bigint, log_date string").parquet(path).select(

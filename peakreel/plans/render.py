@@ -217,7 +217,7 @@ def stale_manifests(spark: SparkSession, root: str, day: str | None = None, k: i
         F.transform(clip_texts(F.col("body")), lambda e: element_field(e, "start_time")),
         F.array().cast("array<string>")).alias("stored_starts"))
     rows, _ = on_demand_day(spark, root, day)
-    fresh_clips = H.peak_minutes(H.playback_histogram(restrict_to_titles_any(rows, stored)), k)
+    fresh_clips = H.peak_minutes(restrict_to_titles_any(H.playback_histogram(rows), stored), k)
     fresh = fresh_clips.groupBy("content_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("clip_index", "start_time"))),
                     lambda c: c["start_time"]).alias("fresh_starts"))

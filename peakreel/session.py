@@ -38,12 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). A job never falls back to a machine-local
+    ``SparkContext.setCheckpointDir``), the same in every session, so a later run
+    finds what an earlier one wrote. A job never falls back to a machine-local
     folder: without a shared folder it asks for an explicit output path.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    # Spark checkpoints into a new sub-folder of the named folder in every session.
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or os.path.dirname(
+        spark.sparkContext.getCheckpointDir() or "")
     if not folder:
         raise ValueError("no shared folder: set spark.checkpoint.dir or pass an output path")
     return folder.rstrip("/")

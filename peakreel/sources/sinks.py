@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from peakreel.sources import schemas
 
@@ -37,6 +36,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], replaced: DataFrame, fmt: str = "parquet") -> None:
+    """Replace the partitions listed in ``replaced`` with the rows of ``df``, also those that end up empty.
+
+    Dynamic overwrite leaves a partition alone when no row falls into it, so emptied ones are
+    overwritten with an empty file each. ``df`` must not read the table at ``path``.
+    """
+    spark = df.sparkSession
+    overwrite_partitions(df, path, partition_by, fmt)
+    wanted = replaced.select(*partition_by).distinct().exceptAll(df.select(*partition_by).distinct())
+    for row in wanted.collect():
+        folder = "/".join([path.rstrip("/"), *(f"{c}={row[c]}" for c in partition_by)])
+        if path_exists(spark, folder):
+            spark.createDataFrame([], df.drop(*partition_by).schema).write.mode("overwrite").format(fmt).save(folder)
+
+
 def publish_manifests(manifests: DataFrame, path: str) -> None:
     """Write one JSON manifest per title under ``content_id=<id>/``, replacing that title's earlier one."""
     body = manifests.select("content_id", "clip_number", "clips")
@@ -70,10 +84,7 @@ def read_or_none(spark, path: str, fmt: str = "parquet", schema=None) -> DataFra
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        return reader.load(path)
-    except AnalysisException:
-        return None
+    return reader.load(path)
 
 
 def _hadoop_path(spark, path: str):
@@ -129,16 +140,18 @@ def upsert_partitions(spark, updates: DataFrame, table: str, keys: Sequence[str]
     gone = gone.distinct().select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     kept = kept.join(gone, [kept[k].eqNullSafe(gone[f"_k_{k}"]) for k in keys], "left_anti")
     merged = kept.unionByName(updates)
-    stage_and_swap(spark, merged, table, partition_by)
+    stage_and_swap(spark, merged, table, partition_by, touched)
 
 
-def stage_and_swap(spark, df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+def stage_and_swap(spark, df: DataFrame, table: str, partition_by: Sequence[str], touched: DataFrame | None = None) -> None:
     """Write ``df`` to a staging folder, then replace the table's partitions from it.
 
+    ``touched`` lists the partitions to replace (default: those with rows).
+
     Staging breaks the read-write cycle when ``df`` reads the table it replaces;
     the staging folder is this run's own and is removed afterwards.
     """
     staging = f"{table.rstrip('/')}_staging/{uuid.uuid4().hex}"
     staged = write_table(df, staging)
-    overwrite_partitions(staged, table, partition_by)
+    replace_partitions(staged, table, partition_by, staged if touched is None else touched)
     remove_own_folder(spark, staging)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from peakreel.operators.histogram import playback_histogram
 from peakreel.plans import approx, daily
 from peakreel.plans.sqlparts import DAY_ROWS_CTE
+from peakreel.plans.common import on_demand_day
 from tests.conftest import data_dir, duck_views
 
 
@@ -52,16 +54,15 @@ def test_median_position_rank(spark, folder):
         assert ranks and any(abs(r - n / 2) <= 0.01 * n + 1 for r in ranks), (cid, n, median)
 
 
-def test_sketch_peaks_match_exact_peaks(spark):
+def test_sketch_peaks_have_the_exact_counts(spark):
+    """Titles here have fewer minutes than the summary tracks, so counts are exact; only ties may fall differently."""
     root = data_dir("sf0.01")
-    exact = {(r.content_id, r.clip_index): (r.start_sec, r.log_count) for r in daily.peak_minutes(spark, root).collect()}
-    est = {(r.content_id, r.clip_index): (r.start_sec, r.est_count)
-           for r in approx.approx_peak_minutes(spark, root).collect()}
-    assert set(est) == set(exact)
-    # Count-Min never under-counts, and the true count of the chosen minute ranks as high.
-    assert all(est[key][1] >= exact[key][1] for key in exact)
-    same = sum(est[key][0] == exact[key][0] for key in exact)
-    assert same >= 0.95 * len(exact)
+    exact = {(r.content_id, r.clip_index): r.log_count for r in daily.peak_minutes(spark, root).collect()}
+    rows, _ = on_demand_day(spark, root, None)
+    plays = {(r.content_id, r.start_sec): r.log_count for r in playback_histogram(rows).collect()}
+    found = approx.approx_peak_minutes(spark, root).collect()
+    assert {(r.content_id, r.clip_index): r.est_count for r in found} == exact
+    assert all(plays[r.content_id, r.start_sec] == r.est_count for r in found)
 
 
 def test_hourly_sketches_and_their_merge(spark):

@@ -221,3 +221,12 @@ def test_sql_views_over_the_raw_layout(spark, fixture_root):
         WHERE b._c5 = 'V' GROUP BY v._c3""").collect()
     assert {r.program_id: r.viewers for r in ranked} == {"P1": 5, "P2": 2, "P3": 2, None: 1}
     assert spark.table("member").where("_c0 = 'u2'").first()["_c1"] is None
+
+
+def test_command_line_runs_the_raw_layout(spark, fixture_root, tmp_path):
+    from peakreel.__main__ import main
+    out = str(tmp_path / "out")
+    main(["daily_highlight_manifests_from_csv", "--root", fixture_root, "--catalog", os.path.join(fixture_root, "content/vod.csv"),
+          "--day", "20170101", "--out", out, "--show", "0"])
+    main(["render_plan_from_manifests", "--root", f"{out}/manifests", "--write", f"{out}/plan", "--show", "0"])
+    assert spark.read.parquet(f"{out}/plan").count() > 0
