@@ -25,6 +25,7 @@ from peakreel.llm.words import _BACK, _BYTE_VALUES, _STEP, chunks, mix, powers,
 MODEL = "piece_bpe_32k.model"
 SEED = 29
 UNIT_BYTES = 64
+CHUNK_BYTES = 1 << 20  # text segmented at once; the lattice takes about a hundred times as much memory
 PER_BYTE = 20.0  # scales path weights so that they stay within a double; it cancels in every draw
 FILTER_BITS = 19
 
@@ -189,7 +190,7 @@ def encode(docs: DataFrame, model: bytes, keep: list[str], key: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, limit=CHUNK_BYTES):
                 data, offsets = text_bytes(part.column("text"))
                 ids, first = sample(data, offsets, part.column("seed").to_numpy().view(np.uint64), vocabulary)
                 back = vocabulary.decode(ids)
