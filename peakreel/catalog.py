@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from peakreel.plans import approx, daily, ingest, logs, multiday, render, timeline
+from peakreel.plans import approx, daily, ingest, logs, multiday, render, timeline, viewing
 from peakreel.streaming import jobs as streaming
 
-_MODULES = (logs, daily, multiday, render, timeline, ingest, approx, streaming)
+_MODULES = (logs, daily, multiday, render, timeline, viewing, ingest, approx, streaming)
 
 
 INPUT_PARAMETERS = ("root", "log_root", "manifest_path")
