@@ -126,8 +126,8 @@ def _lattice(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tu
     cuts = np.searchsorted(step[order], np.arange(UNIT_BYTES + 5))
     paths = np.zeros(n)
     for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-        if a == b:
-            break
+        if a == b:  # no piece ends here, as within a character
+            continue
         now = order[a:b]
         ends, sizes = end[now], size[now]
         sums_here = weight[now] * np.where(sizes > i, 1.0, paths[ends - sizes])
@@ -136,8 +136,11 @@ def _lattice(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tu
         paths[ends[heads]] = np.add.reduceat(sums_here, heads)
     weight /= paths[end]
     heads = np.flatnonzero(np.diff(end, prepend=-1))
-    total = np.cumsum(weight)
-    total -= np.repeat(total[heads] - weight[heads], np.diff(np.append(heads, len(end))))
+    # Each position's own running sum: a sum over all would round by what else is in the batch.
+    total, count = weight, np.diff(np.append(heads, len(end)))
+    for i in range(1, int(count.max())):
+        heads_left = heads[count > i]
+        total[heads_left + i] += total[heads_left + i - 1]
     total[np.append(heads[1:], len(end)) - 1] = np.inf
     edge = np.zeros(n, np.int64)
     edge[end[heads]] = heads

@@ -40,3 +40,14 @@ def test_segmentations_are_drawn_by_their_weight():
     weights = {w: float(np.prod([1 / (i + 1) for i in w])) for w in ways(word)}
     for way, weight in weights.items():
         assert got[way] / n == pytest.approx(weight / sum(weights.values()), abs=0.01)
+
+
+def test_pieces_do_not_depend_on_the_other_texts_of_a_batch():
+    vocabulary = Vocabulary(read_model())
+    texts = [t.encode() for t in TEXTS if t]
+    offsets = np.cumsum([0, *map(len, texts)])
+    keys = np.arange(len(texts), dtype=np.uint64)
+    ids, first = sample(np.frombuffer(b"".join(texts), np.uint8), offsets, keys, vocabulary)
+    for i, text in enumerate(texts):
+        alone, _ = sample(np.frombuffer(text, np.uint8), np.array([0, len(text)]), keys[i:i + 1], vocabulary)
+        assert alone.tolist() == ids[first[i]:first[i + 1]].tolist()
