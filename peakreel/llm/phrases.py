@@ -10,6 +10,7 @@ passages through it to find every occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -31,12 +32,12 @@ def text_key(text: str = "text") -> Column:
     return F.unhex(F.md5(text))
 
 
-def anchored(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first and last window start of every run of windows that share an anchor."""
+def anchored(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first and last window start, and anchor start of every run of windows that share an anchor."""
     grams = rolling(hashes, ANCHOR)
     reach = window - ANCHOR + 1
     if len(grams) < reach:
-        return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 3
     at = np.lib.stride_tricks.sliding_window_view(grams, reach).argmin(1) + np.arange(len(grams) - reach + 1)
     fits = np.zeros(len(at), bool)
     lengths = np.diff(first)
@@ -48,7 +49,7 @@ def anchored(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.nda
     new[1:] = (at[starts][1:] != at[starts][:-1]) | (row[1:] != row[:-1])
     opens = np.flatnonzero(new)
     closes = np.append(opens[1:], len(starts)) - 1 if len(starts) else opens
-    return grams[at[starts[opens]]], starts[opens], starts[closes]
+    return grams[at[starts[opens]]], starts[opens], starts[closes], at[starts[opens]]
 
 
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -62,20 +63,20 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """The words around every anchor: each run of windows, with its text's key and first word."""
+    """The words around every anchor: each run of windows, with its text's key, first word and words before the anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 words = split_words(part.column("text"))
-                anchor, opens, closes = anchored(words.hashes, words.first, window)
+                anchor, opens, closes, places = anchored(words.hashes, words.first, window)
                 row = np.searchsorted(words.first, opens, "right") - 1
                 body = words.data.tobytes()
                 spans = zip(words.starts[opens].tolist(), words.ends[closes + window - 1].tolist(), strict=True)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(anchor.view(np.int64)), part.column("key").take(pa.array(row)), pa.array((opens - words.first[row]).astype(np.int32)),
-                    pa.array([body[a:b] for a, b in spans], pa.binary())], ["anchor", "key", "start", "words"])
+                    pa.array((places - opens).astype(np.int32)), pa.array([body[a:b] for a, b in spans], pa.binary())], ["anchor", "key", "start", "lead", "words"])
 
-    return docs.select(text_key().alias("key"), "text").mapInArrow(run, "anchor long, key binary, start int, words binary")
+    return docs.select(text_key().alias("key"), "text").mapInArrow(run, "anchor long, key binary, start int, lead int, words binary")
 
 
 def _numbered(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,22 +128,35 @@ def locate(shard: pa.Table, window: int = WINDOW) -> pa.Table:
 
 
 def _crowded_ranges(passages: DataFrame, window: int) -> DataFrame:
-    """Recurring windows of anchors with very many passages: counted by hash, since one task can't hold them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch.column("words"))
-            one, two = rolling(words.hashes, window), rolling(mix(words.hashes), window)
-            n = np.diff(words.first) - window + 1
-            row = np.repeat(np.arange(len(n)), n)
-            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = words.first[row] + step
-            begin = batch.column("start").to_numpy()[row] + step
-            yield pa.RecordBatch.from_arrays([pa.array(one[at].view(np.int64)), pa.array(two[at].view(np.int64)),
-                                              batch.column("key").take(pa.array(row)), pa.array(begin.astype(np.int32))], ["one", "two", "key", "begin"])
+    """Recurring windows of anchors with so many passages that one task can't hold them.
 
-    windows = passages.select("key", "start", "words").mapInArrow(run, "one long, two long, key binary, begin int")
-    twice = windows.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return windows.join(twice, ["one", "two"], "left_semi").select("key", "begin", (F.col("begin") + window).alias("end"))
+    Passages that are equal as a whole recur with all their windows. One of each kind is then cut in two by
+    the anchor's place in the window, and compared only with parts that have the words common to all such
+    windows. This repeats down to single windows; a part that nothing is left to compare with drops out.
+    """
+    def digest(*words: Column) -> Column:
+        return F.unhex(F.md5(F.concat_ws(" ", *words)))
+
+    lead, words = F.col("lead"), F.col("words")
+    parts = passages.select("key", F.col("start").alias("begin"), "lead", F.split(words.cast("string"), r"[ \t\n\x0B\f\r]+").alias("words"))
+    found = []
+    width = 1 << (window - ANCHOR).bit_length()
+    while width:
+        low = lead - lead % width
+        high = F.least(low + width - 1, F.lit(window - ANCHOR))
+        common = F.slice(words, lead % width + 1, low - high + window)
+        parts = parts.withColumns({"file": digest(low.cast("string"), common), "whole": digest(lead.cast("string"), words)}).checkpoint()
+        kinds = parts.groupBy("file", "whole").agg(F.count("*").alias("n"), F.any_value(F.struct("key", "begin", "lead", "words")).alias("part"))
+        found.append(parts.join(kinds.where("n > 1").select("whole"), "whole", "left_semi").select("key", "begin", (F.col("begin") + F.size("words")).alias("end")))
+        several = kinds.groupBy("file").agg(F.count("*").alias("n")).where("n > 1").select("file")
+        # The first ``cut`` windows of a part have their anchor in the upper half of its places.
+        cut = F.least(F.greatest(lead - low - width // 2 + 1, F.lit(0)), F.size(words) - window + 1)
+        upper = F.struct("begin", "lead", F.slice(words, F.lit(1), F.col("cut") + window - 1).alias("words"))
+        lower = F.struct((F.col("begin") + F.col("cut")).alias("begin"), (lead - F.col("cut")).alias("lead"), F.slice(words, F.col("cut") + 1, F.size(words)).alias("words"))
+        halves = F.array_compact(F.array(F.when(F.col("cut") > 0, upper), F.when(F.size(words) - F.col("cut") >= window, lower)))
+        parts = kinds.join(several, "file", "left_semi").select("part.*").withColumn("cut", cut).select("key", F.explode(halves).alias("half")).select("key", "half.*")
+        width //= 2
+    return reduce(DataFrame.unionByName, found)
 
 
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -157,7 +171,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def around(anchors: DataFrame) -> DataFrame:
         return _passages(docs, window).join(broadcast_if_small(anchors.select("anchor"), BROADCAST_ANCHORS), "anchor", "left_semi")
 
-    spread = around(counts.where(f"n <= {CROWDED}")).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    spread = around(counts.where(f"n <= {CROWDED}")).drop("lead").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     ranges = spread.groupBy("shard").applyInArrow(lambda t: locate(t, window), "key binary, begin int, end int")
     if (total[1] or 0) > CROWDED:
         ranges = ranges.unionByName(_crowded_ranges(around(counts.where(f"n > {CROWDED}")), window))
