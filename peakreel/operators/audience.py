@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from peakreel.operators.ranking import first_rows, ordered_rank
 
 ON_DEMAND = "V"
+BROADCAST_TITLES = 100_000
 
 
 def on_demand(log: DataFrame, channel: str = ON_DEMAND) -> DataFrame:
@@ -90,20 +91,25 @@ def chosen_titles(top: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return top.groupBy(*by, "content_id").agg(F.min("rank").alias("program_rank"))
 
 
-def with_title_rank(rows: DataFrame, titles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows of the chosen titles with the title's best ``program_rank`` (a broadcast inner join).
+def few(rows: DataFrame, at_most: int | None) -> DataFrame:
+    """Mark rows for broadcast if their number has a small known bound; leave others to the planner."""
+    return F.broadcast(rows) if at_most is not None and at_most <= BROADCAST_TITLES else rows
 
-    ``titles`` holds one row per (by..., content_id), at most N per group, so
-    each row is kept exactly once.
+
+def with_title_rank(rows: DataFrame, titles: DataFrame, by: Sequence[str] = (), at_most: int | None = None) -> DataFrame:
+    """Rows of the chosen titles with the title's best ``program_rank`` (an inner join).
+
+    ``titles`` holds one row per (by..., content_id), so each row is kept exactly
+    once. ``at_most`` is the most rows that ``titles`` can hold, if known.
     """
     keys = [*by, "content_id"]
-    return rows.join(F.broadcast(titles.select(*keys, "program_rank")), keys, "inner")
+    return rows.join(few(titles.select(*keys, "program_rank"), at_most), keys, "inner")
 
 
-def restrict_to_titles(rows: DataFrame, titles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def restrict_to_titles(rows: DataFrame, titles: DataFrame, by: Sequence[str] = (), at_most: int | None = None) -> DataFrame:
     """Rows of the chosen titles, each exactly as often as in the input (a semi join).
 
-    The chosen list holds at most N titles per group, so it is broadcast.
+    ``at_most`` is the most rows that ``titles`` can hold, if known.
     """
     keys = [*by, "content_id"]
-    return rows.join(F.broadcast(titles.select(*keys)), keys, "left_semi")
+    return rows.join(few(titles.select(*keys), at_most), keys, "left_semi")

@@ -78,7 +78,7 @@ def _chosen(spark: SparkSession, root: str, day: str | None, n: int) -> tuple[Da
 def top_title_bookmarks(spark: SparkSession, root: str, day: str | None = None, n: int = REPORT_N) -> DataFrame:
     """The day's raw on-demand rows of the chosen titles, each exactly once."""
     rows, chosen = _chosen(spark, root, day, n)
-    return A.restrict_to_titles(rows, chosen).select("log_id", "content_id", "user_id", "media_time")
+    return A.restrict_to_titles(rows, chosen, at_most=n).select("log_id", "content_id", "user_id", "media_time")
 
 
 TOP_TITLE_BOOKMARKS_SQL = f"""WITH {DAY_ROWS_CTE}, {PROGRAMS_CTE}
@@ -138,7 +138,7 @@ def day_highlights(rows: DataFrame, vod: DataFrame, n: int, k: int) -> DataFrame
     """Clips of the chosen titles of one day: content_id, clip_index, bounds, log_count."""
     top = A.top_programs(A.program_audience(rows, vod), n)
     chosen = A.chosen_titles(top)
-    return H.peak_minutes(H.playback_histogram(A.restrict_to_titles(rows, chosen)), k)
+    return H.peak_minutes(H.playback_histogram(A.restrict_to_titles(rows, chosen, at_most=n)), k)
 
 
 def daily_highlight_manifests(spark: SparkSession, root: str, day: str | None = None, n: int = DEFAULT_N,

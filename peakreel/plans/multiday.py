@@ -117,11 +117,11 @@ chosen_rows AS (SELECT * FROM day_rows WHERE content_id IN (SELECT content_id FR
 FROM hist_ranked WHERE bucket_rank <= 3 GROUP BY content_id"""
 
 
-def backfill_clips(rows: DataFrame, vod: DataFrame, n: int, k: int) -> DataFrame:
-    """Per day: the chosen titles' clips with the best program rank each title holds."""
+def backfill_clips(rows: DataFrame, vod: DataFrame, n: int, k: int, days: int = 1) -> DataFrame:
+    """Per day: the chosen titles' clips with the best program rank each title holds; ``rows`` span ``days`` days."""
     top = A.top_programs(A.program_audience(rows, vod, DAY), n, DAY)
     chosen = A.chosen_titles(top, DAY)
-    ranked_rows = A.with_title_rank(rows, chosen, DAY)
+    ranked_rows = A.with_title_rank(rows, chosen, DAY, at_most=n * days)
     hist = H.playback_histogram(ranked_rows, [*DAY, "program_rank"])
     peaks = H.peak_minutes(hist, k, [*DAY, "program_rank"])
     return peaks.select("log_date", F.col("program_rank").cast("int"), "content_id", "clip_index", "start_sec",
@@ -167,7 +167,7 @@ def program_title_breakdown(spark: SparkSession, root: str, day: str | None = No
     per_title = rows.where(F.col("content_id").isNotNull()).groupBy("content_id").agg(
         F.count_distinct(A.viewer()).alias("title_viewers"), F.count(F.lit(1)).alias("plays"))
     pairs = A.catalog_pairs(vod)
-    members = pairs.join(F.broadcast(top), F.col("program_id").eqNullSafe(F.col("_prog"))).select(
+    members = pairs.join(A.few(top, n), F.col("program_id").eqNullSafe(F.col("_prog"))).select(
         "program_rank", "program_id", "content_id", "_rep")
     return members.join(per_title, "content_id").select(
         "program_rank", "program_id", "content_id", "title_viewers", "plays",
@@ -191,7 +191,7 @@ def highlight_coverage(spark: SparkSession, root: str, day: str | None = None, n
     top = A.top_programs(A.program_audience(rows, tables.vod(spark, root)), n)
     # At most N titles: cut lineage so the ranking runs once for both uses below.
     chosen = A.chosen_titles(top).select("content_id").checkpoint(eager=True)
-    hist = H.playback_histogram(A.restrict_to_titles(rows, chosen))
+    hist = H.playback_histogram(A.restrict_to_titles(rows, chosen, at_most=n))
     valid = hist.groupBy("content_id").agg(F.sum("log_count").alias("valid_rows"))
     clipped = H.peak_minutes(hist, k).groupBy("content_id").agg(F.sum("log_count").alias("clip_rows"))
     out = chosen.join(valid, "content_id", "left").join(clipped, "content_id", "left")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peakreel.operators.audience import on_demand
+from peakreel.operators.audience import catalog_pairs, on_demand
 from peakreel.operators.histogram import with_positions
 from peakreel.operators.ranking import first_rows
 from peakreel.plans.sqlparts import pos_sql
@@ -86,3 +86,45 @@ n AS (SELECT content_id, clip_index, word, count(*) AS occurrences FROM w GROUP
 SELECT content_id, clip_index, CAST(row_number() OVER (PARTITION BY content_id, clip_index ORDER BY occurrences DESC, word) AS INTEGER) AS word_rank,
     word, occurrences
 FROM n QUALIFY word_rank <= {KEYWORDS}"""
+
+
+def program_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Who watches each program: its viewers by plan, gender and decade of birth, and their share.
+
+    A viewer with several values counts under each; one with none counts under null.
+    """
+    def clean(column: str) -> Column:
+        return F.nullif(F.lower(F.trim(column)), F.lit(""))
+
+    decade = (F.floor(F.col("birth_year") / 10) * 10).cast("string")
+    members = tables.read_table(spark, root, "subscriber").groupBy("user_id").agg(
+        F.collect_set(clean("plan")).alias("plan"), F.collect_set(clean("gender")).alias("gender"), F.collect_set(decade).alias("birth_decade"))
+    titles = _viewed(spark, root).select("content_id", "user_id").distinct()
+    viewers = titles.join(catalog_pairs(tables.vod(spark, root)), "content_id").select("program_id", "user_id").distinct()
+
+    def entries(attribute: str) -> Column:
+        values = F.when(F.size(attribute) > 0, F.col(attribute)).otherwise(F.array(F.lit(None).cast("string")))
+        return F.transform(values, lambda v: F.struct(F.lit(attribute).alias("attribute"), v.alias("value")))
+
+    # One more entry without an attribute counts all viewers of the program in the same pass.
+    everyone = F.array(F.struct(F.lit(None).cast("string").alias("attribute"), F.lit(None).cast("string").alias("value")))
+    entry = F.explode(F.concat(everyone, *map(entries, ("plan", "gender", "birth_decade"))))
+    counts = viewers.join(members, "user_id", "left").select("program_id", entry.alias("entry")).groupBy(
+        "program_id", "entry.attribute", "entry.value").agg(F.count("*").alias("viewers"))
+    total = F.max(F.when(F.col("attribute").isNull(), F.col("viewers"))).over(Window.partitionBy("program_id"))
+    return counts.withColumn("share", F.col("viewers") / total).where("attribute IS NOT NULL")
+
+
+PROGRAM_AUDIENCE_SQL = """WITH p AS (
+    SELECT DISTINCT v.program_id, b.user_id FROM bookmark b JOIN vod v ON b.content_id = v.content_id
+    WHERE b.channel_type = 'V' AND b.user_id <> ''),
+s AS (SELECT DISTINCT user_id, 'plan' AS attribute, lower(trim(plan)) AS value FROM subscriber WHERE trim(plan) <> ''
+    UNION SELECT user_id, 'gender', lower(trim(gender)) FROM subscriber WHERE trim(gender) <> ''
+    UNION SELECT user_id, 'birth_decade', CAST(CAST(floor(birth_year / 10.0) * 10 AS BIGINT) AS VARCHAR)
+    FROM subscriber WHERE birth_year IS NOT NULL),
+t AS (SELECT program_id, count(*) AS total FROM p GROUP BY ALL),
+c AS (SELECT p.program_id, a.attribute, s.value, count(*) AS viewers
+    FROM p CROSS JOIN (VALUES ('plan'), ('gender'), ('birth_decade')) a(attribute)
+    LEFT JOIN s ON s.user_id = p.user_id AND s.attribute = a.attribute GROUP BY ALL)
+SELECT c.program_id, c.attribute, c.value, c.viewers, c.viewers / t.total::DOUBLE AS share
+FROM c JOIN t ON c.program_id IS NOT DISTINCT FROM t.program_id"""
