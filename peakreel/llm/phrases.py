@@ -2,24 +2,27 @@
 
 A window is a fixed number of consecutive words. Every window is filed under one short word sequence
 inside it, its anchor, picked by hash alone, so equal windows are filed alike. Only windows whose
-anchor occurs twice can recur. Their surroundings are brought together by anchor; each task confirms
-which windows recur, compiles them into an Aho-Corasick automaton over words, and runs all its
-passages through it to find every occurrence.
+anchor occurs twice can recur. Passages that a task reads more than once are settled there, and one
+of each kind goes on. These are brought together by anchor; each task confirms which windows recur,
+compiles them into an Aho-Corasick automaton over words, and runs all its passages through it to
+find every occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakreel.llm.tables import broadcast_if_small, read
-from peakreel.llm.words import chunks, mix, rolling, split_words
+from peakreel.llm.words import Words, chunks, mix, rolling, spans, split_words
 
 WINDOW = 35
 ANCHOR = 8
@@ -52,31 +55,71 @@ def anchored(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.nda
     return grams[at[starts[opens]]], starts[opens], starts[closes], at[starts[opens]]
 
 
+@dataclass
+class Passages:
+    """The passages of some texts, one of each kind, and the word ranges of all that occur several times.
+
+    All positions count words from the start of the first text. ``anchors`` and ``rows`` give how many
+    passages stand for each anchor, but at least two if the texts hold it more than once.
+    """
+
+    anchor: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    place: np.ndarray
+    known_anchor: np.ndarray
+    known_begin: np.ndarray
+    known_end: np.ndarray
+    anchors: np.ndarray
+    rows: np.ndarray
+
+
+def condensed(words: Words, window: int) -> Passages:
+    anchor, begin, last, place = anchored(words.hashes, words.first, window)
+    end = last + window
+    _, one, kind, count = np.unique(spans(words.hashes, begin, end), return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(count[kind] > 1)
+    text = np.searchsorted(words.first, begin[again], "right")
+    new = np.ones(len(again) + 1, bool)
+    new[1:-1] = (begin[again][1:] > end[again][:-1]) | (text[1:] != text[:-1])
+    opens, closes = again[new[:-1]], again[new[1:]]
+    anchors, which, seen = np.unique(anchor, return_inverse=True, return_counts=True)
+    rows = np.maximum(np.bincount(which[one], minlength=len(anchors)), np.minimum(seen, 2))
+    return Passages(anchor[one], begin[one], end[one], place[one], anchor[opens], begin[opens], end[closes], anchors, rows)
+
+
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                words = split_words(part.column("text"))
-                yield pa.RecordBatch.from_arrays([pa.array(anchored(words.hashes, words.first, window)[0].view(np.int64))], ["anchor"])
+                found = condensed(split_words(part.column("text")), window)
+                yield pa.RecordBatch.from_arrays([pa.array(found.anchors.view(np.int64)), pa.array(found.rows.astype(np.int64))], ["anchor", "n"])
 
-    return docs.select("text").mapInArrow(run, "anchor long")
+    return docs.select("text").mapInArrow(run, "anchor long, n long")
 
 
 def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """The words around every anchor: each run of windows, with its text's key, first word and words before the anchor."""
+    """The words around every anchor: each run of windows, with its text's key, word range and words before the anchor.
+
+    Ranges already known to recur have no ``words``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
                 words = split_words(part.column("text"))
-                anchor, opens, closes, places = anchored(words.hashes, words.first, window)
-                row = np.searchsorted(words.first, opens, "right") - 1
+                found = condensed(words, window)
+                begin, end = np.append(found.begin, found.known_begin), np.append(found.end, found.known_end)
+                row = np.searchsorted(words.first, begin, "right") - 1
                 body = words.data.tobytes()
-                spans = zip(words.starts[opens].tolist(), words.ends[closes + window - 1].tolist(), strict=True)
+                parts = [body[a:b] for a, b in zip(words.starts[found.begin].tolist(), words.ends[found.end - 1].tolist(), strict=True)]
+                known = len(found.known_begin)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(anchor.view(np.int64)), part.column("key").take(pa.array(row)), pa.array((opens - words.first[row]).astype(np.int32)),
-                    pa.array((places - opens).astype(np.int32)), pa.array([body[a:b] for a, b in spans], pa.binary())], ["anchor", "key", "start", "lead", "words"])
+                    pa.array(np.append(found.anchor, found.known_anchor).view(np.int64)), part.column("key").take(pa.array(row)),
+                    pa.array((begin - words.first[row]).astype(np.int32)), pa.array((end - words.first[row]).astype(np.int32)),
+                    pa.array(np.append(found.place - found.begin, np.zeros(known, np.int64)).astype(np.int32)),
+                    pa.array(parts + [None] * known, pa.binary())], ["anchor", "key", "begin", "end", "lead", "words"])
 
-    return docs.select(text_key().alias("key"), "text").mapInArrow(run, "anchor long, key binary, start int, lead int, words binary")
+    return docs.select(text_key().alias("key"), "text").mapInArrow(run, "anchor long, key binary, begin int, end int, lead int, words binary")
 
 
 def _numbered(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +134,10 @@ def locate(shard: pa.Table, window: int = WINDOW) -> pa.Table:
     """Find all recurring windows among passages that include every window of their anchors.
 
     Confirms the windows seen twice, compiles each unbroken run of them into an automaton, and
-    streams all passages through it. Returns word ranges (``key``, ``begin``, ``end``).
+    streams all passages through it. Returns word ranges (``key``, ``begin``, ``end``), with those known before.
     """
+    known = shard.filter(pc.is_null(shard.column("words"))).select(["key", "begin", "end"])
+    shard = shard.filter(pc.is_valid(shard.column("words")))
     flat, first = _numbered(shard.column("words").combine_chunks())
     hashes = rolling(mix(flat.astype(np.uint64)), window)
     n = np.diff(first) - window + 1
@@ -113,7 +158,7 @@ def locate(shard: pa.Table, window: int = WINDOW) -> pa.Table:
             automaton.add_word(phrase, len(phrase))
         automaton.make_automaton()
         offsets = first.tolist()
-        for i, start in enumerate(shard.column("start").to_pylist()):
+        for i, start in enumerate(shard.column("begin").to_pylist()):
             begin = end = -1
             for last, size in automaton.iter(tuple(words[offsets[i]:offsets[i + 1]])):
                 if last + 1 - size > end:
@@ -124,7 +169,8 @@ def locate(shard: pa.Table, window: int = WINDOW) -> pa.Table:
             if end >= 0:
                 found.append((i, start + begin, start + end))
     rows, begins, ends = zip(*found, strict=True) if found else ((), (), ())
-    return pa.table({"key": shard.column("key").take(pa.array(rows, pa.int64())), "begin": pa.array(begins, pa.int32()), "end": pa.array(ends, pa.int32())})
+    ranges = pa.table({"key": shard.column("key").take(pa.array(rows, pa.int64())), "begin": pa.array(begins, pa.int32()), "end": pa.array(ends, pa.int32())})
+    return pa.concat_tables([known, ranges])
 
 
 def _crowded_ranges(passages: DataFrame, window: int) -> DataFrame:
@@ -138,8 +184,9 @@ def _crowded_ranges(passages: DataFrame, window: int) -> DataFrame:
         return F.unhex(F.md5(F.concat_ws(" ", *words)))
 
     lead, words = F.col("lead"), F.col("words")
-    parts = passages.select("key", F.col("start").alias("begin"), "lead", F.split(words.cast("string"), r"[ \t\n\x0B\f\r]+").alias("words"))
-    found = []
+    passages = passages.checkpoint()
+    parts = passages.where("words is not null").select("key", "begin", "lead", F.split(words.cast("string"), r"[ \t\n\x0B\f\r]+").alias("words"))
+    found = [passages.where("words is null").select("key", "begin", "end")]
     width = 1 << (window - ANCHOR).bit_length()
     while width:
         low = lead - lead % width
@@ -164,14 +211,16 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Every row counts, so a text that occurs twice recurs as a whole. Texts without such ranges are absent.
     """
-    counts = _anchors(docs, window).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    counts = _anchors(docs, window).groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").checkpoint()
     total = counts.agg(F.sum("n"), F.max("n")).first()
     shards = (total[0] or 0) // SHARD_PASSAGES + 1
 
     def around(anchors: DataFrame) -> DataFrame:
         return _passages(docs, window).join(broadcast_if_small(anchors.select("anchor"), BROADCAST_ANCHORS), "anchor", "left_semi")
 
-    spread = around(counts.where(f"n <= {CROWDED}")).drop("lead").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    # Known ranges need no company, so they are dealt out by text.
+    deal = F.when(F.col("words").isNull(), F.xxhash64("key")).otherwise(F.xxhash64("anchor"))
+    spread = around(counts.where(f"n <= {CROWDED}")).drop("lead").withColumn("shard", F.pmod(deal, F.lit(shards)))
     ranges = spread.groupBy("shard").applyInArrow(lambda t: locate(t, window), "key binary, begin int, end int")
     if (total[1] or 0) > CROWDED:
         ranges = ranges.unionByName(_crowded_ranges(around(counts.where(f"n > {CROWDED}")), window))

@@ -88,8 +88,12 @@ def chunks(batch: pa.RecordBatch, text: str = "text", limit: int = CHUNK_BYTES)
 
 def rolling(values: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit hash of every ``n`` consecutive values; empty if there are fewer."""
-    if len(values) < n:
-        return np.zeros(0, np.uint64)
+    starts = np.arange(max(len(values) - n + 1, 0))
+    return spans(values, starts, starts + n)
+
+
+def spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values in each range; ranges with equal values have equal hashes."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(_STEP, len(values)), out=sums[1:])
-    return mix((sums[n:] - sums[:-n]) * powers(_BACK, len(values) + 1)[:len(sums) - n])
+    return mix((sums[ends] - sums[starts]) * powers(_BACK, len(values) + 1)[starts])

@@ -20,8 +20,8 @@ def expected(texts, window):
     return out
 
 
-@pytest.mark.parametrize(("crowded", "window"), [(10_000, 12), (3, 12), (3, 35)])
-def test_equals_a_count_of_all_windows(spark, monkeypatch, crowded, window):
+@pytest.mark.parametrize(("crowded", "window", "parts"), [(10_000, 12, 1), (10_000, 12, 20), (3, 12, 3), (3, 35, 20)])
+def test_equals_a_count_of_all_windows(spark, monkeypatch, crowded, window, parts):
     monkeypatch.setattr(phrases, "CROWDED", crowded)
     monkeypatch.setattr(phrases, "SHARD_PASSAGES", 50)
     rng = random.Random(1)
@@ -31,7 +31,8 @@ def test_equals_a_count_of_all_windows(spark, monkeypatch, crowded, window):
     for _ in range(60):
         own = [" ".join(rng.choice(vocabulary) + str(rng.randrange(50)) for _ in range(rng.randrange(40))) for _ in range(3)]
         texts.append(rng.choice([" ", "\n", "\t "]).join([own[0], rng.choice(passages), own[1], rng.choice(passages), own[2]]))
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string")
+    texts += ["one two " * n for n in (20, 40, 200)] + [passages[4] + " end"] * 3
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string").repartition(parts)
     got = {r.row.doc_id: (r.n_words, r.n_removed, " ".join((r.text or "").split())) for r in phrases.remove_repeats(docs, window).collect()}
     assert got == dict(enumerate(expected(texts, window)))
 
