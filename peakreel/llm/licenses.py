@@ -26,23 +26,50 @@ class Notice(NamedTuple):
     names: str  # the words that tell this license from its relatives
 
 
-# Customary short notices of public licenses, by SPDX identifier.
+GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
+
+# Customary notices of public licenses, by SPDX identifier, and the reservation of all rights, which has none.
 NOTICES = (
+    Notice("All-Rights-Reserved", "All rights reserved.", "reserved all rights"),
     Notice("MIT", "Released under the MIT License.", "mit"),
     Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-           "documentation files (the \"Software\"), to deal in the Software without restriction", "free charge restriction"),
+           "documentation files (the \"Software\"), to deal in the Software without restriction", "restriction free charge"),
+    Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.", "fee granted"),
     Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "apache 2.0"),
     Notice("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "gnu general 2"),
+    Notice("GPL-2.0", "Licensed under the GNU General Public License, version 2.", "gnu general 2"),
+    Notice("GPL-2.0-or-later", GNU_HEADER.format("program", "General Public License", "2"), "gnu general 2 later"),
     Notice("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "gnu general 3"),
+    Notice("GPL-3.0", "Licensed under the GNU General Public License, version 3.", "gnu general 3"),
+    Notice("GPL-3.0-or-later", GNU_HEADER.format("program", "General Public License", "3"), "gnu general 3 later"),
+    Notice("LGPL-2.1-or-later", GNU_HEADER.format("library", "Lesser General Public License", "2.1"), "gnu lesser 2.1 later"),
     Notice("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3.", "gnu lesser 3"),
+    Notice("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3.", "gnu lesser 3"),
+    Notice("LGPL-3.0-or-later", GNU_HEADER.format("library", "Lesser General Public License", "3"), "gnu lesser 3 later"),
+    Notice("AGPL-3.0-or-later", GNU_HEADER.format("program", "Affero General Public License", "3"), "gnu affero 3 later"),
     Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mozilla 2.0"),
+    Notice("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+           "2.0", "eclipse 2.0"),
+    Notice("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.", "boost 1.0"),
     Notice("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met", "redistribution binary"),
+    Notice("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered public domain"),
     Notice("CC-BY-4.0", "Licensed under CC BY 4.0.", "cc by 4.0"),
+    Notice("CC-BY-4.0", CREATIVE_COMMONS.format("Attribution"), "creative attribution 4.0"),
     Notice("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", "cc by-sa 4.0"),
+    Notice("CC-BY-SA-4.0", CREATIVE_COMMONS.format("Attribution-ShareAlike"), "creative attribution-sharealike 4.0"),
     Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", "cc by-nc 4.0"),
+    Notice("CC-BY-NC-4.0", CREATIVE_COMMONS.format("Attribution-NonCommercial"), "creative attribution-noncommercial 4.0"),
+    *(Notice(spdx, f"SPDX-License-Identifier: {spdx}", spdx.lower()) for spdx in (
+        "MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later",
+        "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later",
+        "MPL-2.0", "EPL-2.0", "BSL-1.0", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+        "CC-BY-NC-4.0")),
 )
-HINT = r"(?i)licen[cs]|copyright|permission|warrant|redistribut"
+HINT = r"(?i)licen[cs]|copyright|permission|warrant|redistribut|reserved|unencumbered"
 MIN_SAVING = 0.3
 MAX_DIFFERENCE = 0.2
 BLOCK_WORDS = 200

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from peakreel.llm.licenses import scan
+from peakreel.llm.licenses import NOTICES, scan
 
 PROSE = "The river bends twice before it meets the old mill and nobody knows why."
 
 
+def found(spark, texts: list[str]) -> list[set[str]]:
+    """The licenses found in each text."""
+    got = [set() for _ in texts]
+    for r in scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        got[r.doc_id].add(r.license)
+    return got
+
+
 def test_notices_are_told_apart(spark):
     texts = [
         f"{PROSE}\nReleased under the MIT License.\n{PROSE}",
@@ -19,3 +27,24 @@ def test_notices_are_told_apart(spark):
     got = {(r.doc_id, r.license) for r in scan(docs).collect()}
     assert got == {(0, "MIT"), (1, "GPL-2.0"), (2, "GPL-3.0"), (3, "CC-BY-NC-4.0"), (4, "CC-BY-4.0"), (9, "Apache-2.0")}
     assert scan(docs.limit(0)).count() == 0
+
+
+def test_each_kind_of_notice_in_its_customary_wording(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+           "Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "Copyright (c) 2019 Example Mill. All rights reserved.": {"All-Rights-Reserved"},
+        gnu.format("program", "General Public License", "2"): {"GPL-2.0-or-later"},
+        gnu.format("program", "General Public License", "3"): {"GPL-3.0-or-later"},
+        gnu.format("library", "Lesser General Public License", "2.1"): {"LGPL-2.1-or-later"},
+        gnu.format("program", "Affero General Public License", "3"): {"AGPL-3.0-or-later"},
+        "Licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "SPDX-License-Identifier: BSD-2-Clause": {"BSD-2-Clause"},
+        "The seats by the window were reserved for all of us.": set()}
+    assert found(spark, list(texts)) == list(texts.values())
+
+
+def test_every_notice_is_found_by_its_own_wording(spark):
+    assert found(spark, [n.text for n in NOTICES]) == [{n.license} for n in NOTICES]
