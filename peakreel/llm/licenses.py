@@ -1,15 +1,15 @@
 """Find license notices in documents by conditional compression.
 
-A block of text that repeats a notice compresses to almost nothing once the compressor has seen the
-notice. Every candidate block is compressed plainly and with each notice as a raw dictionary; the
-notice with the largest saving wins and is confirmed by the exact words in which block and notice differ.
+A notice is confirmed by the exact words in which it and the text differ. Related licenses share most of
+their wording, so each passage is compressed plainly and with the notice as a raw dictionary: a text that
+repeats a notice compresses to almost nothing once the compressor has seen it, and the largest saving wins.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from peakreel.llm.tables import read
 class Notice(NamedTuple):
     license: str
     text: str
-    names: str  # the words that tell this license from its relatives
+    names: str  # the words that tell this license from its relatives and must all be there; the first one finds it
 
 
 GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
@@ -70,7 +70,6 @@ NOTICES = (
         "CC-BY-NC-4.0")),
 )
 HINT = r"(?i)licen[cs]|copyright|permission|warrant|redistribut|reserved|unencumbered"
-MIN_SAVING = 0.3
 MAX_DIFFERENCE = 0.2
 BLOCK_WORDS = 200
 
@@ -79,31 +78,75 @@ def words(text: str) -> list[str]:
     return [w.strip(".,;:()\"'").lower() for w in text.split()]
 
 
+class Found(NamedTuple):
+    license: str
+    saving: float  # share of the passage's compressed size that the notice saves
+    missing: int
+    added: int
+    start: int  # the passage: the words that hold the notice
+    end: int
+    saved: int  # the same saving in bytes
+
+
+def align(want: list[str], names: set[str], have: list[str], most: int) -> tuple[int, int, int, int] | None:
+    """Where ``have`` holds ``want`` with the fewest words missing and added, all names kept: missing, added, start, end.
+
+    None if over ``most`` words differ.
+    """
+    if len(set(want).difference(have)) > most:
+        return None
+    # One row per word of the notice: differences, missing words and start of the best passage up to each word of the text.
+    row = [(0, 0, j) for j in range(len(have) + 1)]
+    for i, word in enumerate(want, 1):
+        price = most + 1 if word in names else 1
+        above, row = row, [(row[0][0] + price, row[0][1] + 1, 0)]
+        for j, other in enumerate(have):
+            cost, missing, start = above[j + 1]
+            best = (cost + price, missing + 1, start)
+            if i < len(want):
+                cost, missing, start = row[j]
+                best = min(best, (cost + 1, missing, start))
+            if word == other:
+                best = min(best, above[j])
+            row.append(best)
+    end = min(range(len(row)), key=row.__getitem__)
+    cost, missing, start = row[end]
+    return (missing, cost - missing, start, end) if cost <= most else None
+
+
 class Scanner:
-    """Compressors for a set of notices, built once per task."""
+    """Compressors for a set of notices, built once per task.
+
+    A notice can only stand where its first name does, so the text is compared there, in a window as long as
+    the notice and the words that may differ. What surrounds the passage doesn't count.
+    """
 
     def __init__(self, notices: tuple[Notice, ...]):
-        self.notices = [(n, words(n.text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            " ".join(words(n.text)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for n in notices]
         self.plain = zstandard.ZstdCompressor(level=3)
+        self.places = defaultdict(list)
+        for notice in notices:
+            want, names = words(notice.text), notice.names.split()
+            compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+                " ".join(want).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            self.places[names[0]] += [(notice.license, want, set(names), compressor, i) for i, w in enumerate(want) if w == names[0]]
+
+    def find(self, have: list[str]) -> Iterator[Found]:
+        """Every notice whose wording the text holds; passages may overlap."""
+        for at, word in enumerate(have):
+            for license, want, names, compressor, offset in self.places.get(word, ()):
+                most = int(MAX_DIFFERENCE * len(want))
+                a = max(0, at - offset - most)
+                if place := align(want, names, have[a:at - offset + len(want) + most], most):
+                    missing, added, start, end = place
+                    body = " ".join(have[a + start:a + end]).encode()
+                    alone = len(self.plain.compress(body))
+                    saved = alone - len(compressor.compress(body))
+                    yield Found(license, saved / alone, missing, added, a + start, a + end, saved)
 
     def match(self, block: str) -> tuple[str, float, int, int] | None:
-        """The license whose notice explains the block, its saving, and the words missing and added."""
-        have = words(block)
-        body = " ".join(have).encode()
-        alone = len(self.plain.compress(body))
-        ranked = sorted(((1 - len(c.compress(body)) / alone, -i) for i, (_, _, c) in enumerate(self.notices)), reverse=True)
-        for saving, i in ranked:
-            if saving < MIN_SAVING:
-                break
-            notice, want, _ = self.notices[-i]
-            same = [m for m in SequenceMatcher(None, want, have, autojunk=False).get_matching_blocks() if m.size]
-            kept = {w for m in same for w in want[m.a:m.a + m.size]}
-            n_same = sum(m.size for m in same)
-            added = same[-1].b + same[-1].size - same[0].b - n_same if same else 0
-            if set(notice.names.split()) <= kept and len(want) - n_same + added <= MAX_DIFFERENCE * len(want):
-                return notice.license, saving, len(want) - n_same, added
-        return None
+        """The license whose notice explains most of the block, its saving, and the words missing and added."""
+        best = max(self.find(words(block)), key=lambda f: f.saved, default=None)
+        return best and best[:4]
 
 
 def blocks(text: str) -> Iterator[tuple[int, str]]:

@@ -48,3 +48,9 @@ def test_each_kind_of_notice_in_its_customary_wording(spark):
 
 def test_every_notice_is_found_by_its_own_wording(spark):
     assert found(spark, [n.text for n in NOTICES]) == [{n.license} for n in NOTICES]
+
+
+def test_long_surroundings_do_not_hide_a_short_notice(spark):
+    low = PROSE.lower()
+    assert found(spark, [f"{low} {low * 5} the code was released under the MIT License and {low * 5}",
+                         f"{low * 8} licensed under cc by 4.0. {low * 8}"]) == [{"MIT"}, {"CC-BY-4.0"}]
