@@ -7,7 +7,6 @@ repeats a notice compresses to almost nothing once the compressor has seen it, a
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -39,6 +38,11 @@ NOTICES = (
     Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
            "granted, provided that the above copyright notice and this permission notice appear in all copies.", "fee granted"),
     Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "apache 2.0"),
+    # Dual licenses name the second one without repeating how it is granted.
+    Notice("MIT", "or the MIT License", "mit or license"),
+    Notice("MIT", "or MIT license", "mit or license"),
+    Notice("Apache-2.0", "or the Apache License, Version 2.0", "apache or 2.0"),
+    Notice("Apache-2.0", "Licensed under either of Apache License, Version 2.0", "apache 2.0"),
     Notice("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "gnu general 2"),
     Notice("GPL-2.0", "Licensed under the GNU General Public License, version 2.", "gnu general 2"),
     Notice("GPL-2.0-or-later", GNU_HEADER.format("program", "General Public License", "2"), "gnu general 2 later"),
@@ -71,11 +75,16 @@ NOTICES = (
 )
 HINT = r"(?i)licen[cs]|copyright|permission|warrant|redistribut|reserved|unencumbered"
 MAX_DIFFERENCE = 0.2
-BLOCK_WORDS = 200
+SPDX_TAG = "spdx-license-identifier"
 
 
 def words(text: str) -> list[str]:
-    return [w.strip(".,;:()\"'").lower() for w in text.split()]
+    """The words of a text without case and punctuation; each license of an SPDX expression gets the tag before it."""
+    have: list[str] = []
+    for word in text.split():
+        tagged = word in ("OR", "AND") and have[-2:-1] == [SPDX_TAG]
+        have.append(SPDX_TAG if tagged else word.strip(".,;:()\"'").lower())
+    return have
 
 
 class Found(NamedTuple):
@@ -143,25 +152,22 @@ class Scanner:
                     saved = alone - len(compressor.compress(body))
                     yield Found(license, saved / alone, missing, added, a + start, a + end, saved)
 
-    def match(self, block: str) -> tuple[str, float, int, int] | None:
-        """The license whose notice explains most of the block, its saving, and the words missing and added."""
-        best = max(self.find(words(block)), key=lambda f: f.saved, default=None)
-        return best and best[:4]
+    def notices(self, have: list[str]) -> list[Found]:
+        """All notices in the words of a text, in order; where passages overlap, the one with the largest saving."""
+        taken, best = bytearray(len(have)), []
+        for found in sorted(self.find(have), key=lambda f: (-f.saved, f.missing + f.added, f.start)):
+            if not any(taken[found.start:found.end]):
+                taken[found.start:found.end] = b"\1" * (found.end - found.start)
+                best.append(found)
+        return sorted(best, key=lambda f: f.start)
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Passages that may hold a notice, with the number of their first line.
-
-    A passage is a sentence of one line with a hint word; one of over 200 words is cut into
-    overlapping runs, so that a notice inside it still fills much of a passage.
-    """
+def passages(scanner: Scanner, text: str) -> Iterator[tuple[int, str, float, int, int, str]]:
+    """Line, license, saving, words missing and added, and passage of each notice in a text."""
     for number, line in enumerate(text.split("\n")):
-        for part in re.split(r"(?<=[.!?])\s+(?=[A-Z])", line):
-            if re.search(HINT, part):
-                found = part.split()
-                for a in range(0, len(found), BLOCK_WORDS // 2):
-                    if a == 0 or len(found) - a > BLOCK_WORDS // 2:
-                        yield number, " ".join(found[a:a + BLOCK_WORDS])
+        found = line.split()
+        for f in scanner.notices(words(line)):
+            yield number, f.license, f.saving, f.missing, f.added, " ".join(found[f.start:f.end])
 
 
 def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
@@ -173,8 +179,8 @@ def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(notices)
         for batch in batches:
-            rows = [(i, number, *found, block) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-                    for number, block in blocks(text) if (found := scanner.match(block))]
+            rows = [(i, *found) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+                    for found in passages(scanner, text)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), TYPES, strict=True)], NAMES)
 

@@ -54,3 +54,15 @@ def test_long_surroundings_do_not_hide_a_short_notice(spark):
     low = PROSE.lower()
     assert found(spark, [f"{low} {low * 5} the code was released under the MIT License and {low * 5}",
                          f"{low * 8} licensed under cc by 4.0. {low * 8}"]) == [{"MIT"}, {"CC-BY-4.0"}]
+
+
+def test_dual_licenses_are_both_found(spark):
+    both = {"Apache-2.0", "MIT"}
+    assert found(spark, [
+        "Licensed under the Apache License, Version 2.0, or released under the MIT License",
+        "Licensed under the Apache License, Version 2.0 or the MIT license, at your option.",
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)",
+        "This work is licensed under the GNU Lesser General Public License, version 3."]) == [both, both, both, both, {"LGPL-3.0"}]
+    twice = spark.createDataFrame([(0, "Released under the MIT License. " * 2)], "doc_id long, text string")
+    assert [r.block for r in scan(twice).collect()] == ["Released under the MIT License."] * 2
