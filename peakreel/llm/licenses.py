@@ -7,6 +7,7 @@ repeats a notice compresses to almost nothing once the compressor has seen it, a
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -74,16 +75,22 @@ NOTICES = (
         "CC-BY-NC-4.0")),
 )
 HINT = r"(?i)licen[cs]|copyright|permission|warrant|redistribut|reserved|unencumbered"
+TELLING = frozenset("lesser library affero sa nc nd sharealike noncommercial noderivatives share non".split())  # added, these make another license
 MAX_DIFFERENCE = 0.2
+MARKS = ".,;:()\"'*/#<>!-+|%=_~`[]{}\\"
+COMMENT_WORD = re.compile(r"\s*(?:dnl|rem|c)\s", re.IGNORECASE)  # comment marks of m4, batch files and Fortran
 SPDX_TAG = "spdx-license-identifier"
 
 
 def words(text: str) -> list[str]:
-    """The words of a text without case and punctuation; each license of an SPDX expression gets the tag before it."""
+    """The words of a text without case and punctuation; each license of an SPDX expression gets the tag before it.
+
+    What holds no letter or digit, such as the marks of a comment, becomes an empty word.
+    """
     have: list[str] = []
     for word in text.split():
         tagged = word in ("OR", "AND") and have[-2:-1] == [SPDX_TAG]
-        have.append(SPDX_TAG if tagged else word.strip(".,;:()\"'").lower())
+        have.append(SPDX_TAG if tagged else word.strip(MARKS).lower())
     return have
 
 
@@ -114,7 +121,7 @@ def align(want: list[str], names: set[str], have: list[str], most: int) -> tuple
             best = (cost + price, missing + 1, start)
             if i < len(want):
                 cost, missing, start = row[j]
-                best = min(best, (cost + 1, missing, start))
+                best = min(best, (cost + (most + 1 if other in TELLING else 1), missing, start))
             if word == other:
                 best = min(best, above[j])
             row.append(best)
@@ -163,11 +170,26 @@ class Scanner:
 
 
 def passages(scanner: Scanner, text: str) -> Iterator[tuple[int, str, float, int, int, str]]:
-    """Line, license, saving, words missing and added, and passage of each notice in a text."""
+    """First line, license, saving, words missing and added, and passage of each notice in a text.
+
+    Notices may be wrapped over lines, also inside comments and after a hyphen: lines are read on, without comment marks.
+    """
+    have, found, lines = [], [], []
     for number, line in enumerate(text.split("\n")):
-        found = line.split()
-        for f in scanner.notices(words(line)):
-            yield number, f.license, f.saving, f.missing, f.added, " ".join(found[f.start:f.end])
+        if mark := COMMENT_WORD.match(line):
+            line = line[mark.end():]
+        for word, written in zip(words(line), line.split(), strict=True):
+            if not word:
+                continue
+            if lines and lines[-1] < number and found[-1][-2:-1].isalnum() and found[-1][-1] == "-":
+                have[-1] += f"-{word}"
+                found[-1] += written
+            else:
+                have.append(word)
+                found.append(written)
+                lines.append(number)
+    for f in scanner.notices(have):
+        yield lines[f.start], f.license, f.saving, f.missing, f.added, " ".join(found[f.start:f.end])
 
 
 def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from peakreel.llm.licenses import NOTICES, scan
 
 PROSE = "The river bends twice before it meets the old mill and nobody knows why."
@@ -66,3 +68,15 @@ def test_dual_licenses_are_both_found(spark):
         "This work is licensed under the GNU Lesser General Public License, version 3."]) == [both, both, both, both, {"LGPL-3.0"}]
     twice = spark.createDataFrame([(0, "Released under the MIT License. " * 2)], "doc_id long, text string")
     assert [r.block for r in scan(twice).collect()] == ["Released under the MIT License."] * 2
+
+
+def test_notices_wrapped_over_lines_and_in_comments(spark):
+    texts = []
+    for n in NOTICES:
+        lines = textwrap.wrap(n.text, 30)
+        texts += ["\n".join(lines), "/*\n * " + "\n * ".join(lines) + "\n */", "\n".join(f"//{line}" for line in lines),
+                  "\r\n".join(f"REM {line}" for line in lines), "\n\n".join(f"# {line}" for line in lines)]
+    assert found(spark, texts) == [{n.license} for n in NOTICES for _ in range(5)]
+    wrapped = spark.createDataFrame([(0, f"{PROSE}\n# All rights\n# reserved.")], "doc_id long, text string")
+    assert [(r.line, r.block) for r in scan(wrapped).collect()] == [(1, "All rights reserved.")]
+    assert found(spark, ["Licensed under CC BY SA 4.0."]) == [set()]
