@@ -78,17 +78,39 @@ class Vocabulary:
         return self.body[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
 
 
-def cut_units(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words with their leading spaces begin; a run of over 64 bytes is cut between characters."""
+def pieces_in(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each piece length, longest first, with the places and ids of the pieces that lie inside a word."""
+    n = len(words)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[words] * powers(_STEP, n), out=sums[1:])
+    back = powers(_BACK, n)
+    room = np.repeat(first[1:], np.diff(first)) - np.arange(n)
+    for size in reversed([s for s in vocabulary.sizes if s <= n]):
+        begins, found = vocabulary.find((sums[size:] - sums[:-size]) * back[:n - size + 1])
+        inside = room[begins] >= size
+        yield size, begins[inside], found[inside]
+
+
+def cut_units(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Where words with their leading spaces begin; a run of over 64 bytes is also cut wherever no piece could cross."""
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     begins[1:-1] |= (data[1:] == 0x20) & (data[:-1] != 0x20) | (data[:-1] == 0x0A)
     units = np.flatnonzero(begins)
-    extra = (np.diff(units) - 1) // UNIT_BYTES
-    more = np.repeat(units[:-1], extra) + UNIT_BYTES * (np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1)
-    for _ in range(3):
-        more = more - ((data[more] & 0xC0) == 0x80)
-    return np.union1d(units, more)
+    lengths = np.diff(units)
+    long = np.flatnonzero(lengths > UNIT_BYTES)
+    if not len(long):
+        return units
+    first = np.cumsum([0, *lengths[long]])
+    where = np.repeat(units[long] - first[:-1], lengths[long]) + np.arange(first[-1])
+    runs = data[where]
+    crossed = np.zeros(len(runs) + 1, np.int32)
+    for size, found, _ in pieces_in(runs, first, vocabulary):
+        if size > 1:  # a place has one piece of each length at most
+            crossed[found + 1] += 1
+            crossed[found + size] -= 1
+    free = (np.cumsum(crossed[:-1]) == 0) & ((runs & 0xC0) != 0x80)
+    return np.union1d(units, where[free])
 
 
 def _lattice(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
@@ -96,22 +118,15 @@ def _lattice(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tu
 
     Returns per end position the first edge, and per edge the cumulative probability, length and id.
     """
-    n = len(words)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[words] * powers(_STEP, n), out=sums[1:])
-    back = powers(_BACK, n)
-    unit = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    room = first[unit + 1] - np.arange(n)
+    n, lengths = len(words), np.diff(first)
+    unit = np.repeat(np.arange(len(first) - 1), lengths)
     lead = (words & 0xC0) != 0x80
     char = np.cumsum(lead) - 1
     leads = np.flatnonzero(lead)
     width = np.diff(np.append(leads, n))
     spelled = np.ones(len(leads), bool)
     edges = []
-    for size in reversed([s for s in vocabulary.sizes if s <= n]):
-        begins, found = vocabulary.find((sums[size:] - sums[:-size]) * back[:n - size + 1])
-        inside = room[begins] >= size
-        begins, found = begins[inside], found[inside]
+    for size, begins, found in pieces_in(words, first, vocabulary):
         whole = lead[begins] & (width[char[begins]] == size)
         spelled[char[begins[whole]]] = False
         edges.append((begins + size - 1, np.full(len(begins), size, np.int32), found, PER_BYTE ** size / (found + 1.0)))
@@ -121,11 +136,16 @@ def _lattice(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tu
     order = np.argsort(end, kind="stable")
     end, size, ids, weight = (x[order] for x in (end, size, ids, weight))
     # paths[i] sums all paths to the end of byte i, for all words' first bytes, then second bytes, ...
-    step = (end - first[unit[end]]).astype(np.int16)
+    longest = int(lengths.max())
+    step = (end - first[unit[end]]).astype(np.int16 if longest < 1 << 15 else np.int64)
     order = np.argsort(step, kind="stable")
-    cuts = np.searchsorted(step[order], np.arange(UNIT_BYTES + 5))
+    cuts = np.searchsorted(step[order], np.arange(longest + 1))
     paths = np.zeros(n)
+    reach = np.arange(1, max(vocabulary.sizes) + 1)
     for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+        if i and i % UNIT_BYTES == 0:  # bring the sums that later pieces build on back to about 1, by powers of two
+            last = (first[:-1][lengths > i] + i)[:, None] - reach
+            paths[last] = np.ldexp(paths[last], -np.frexp(paths[last].max(axis=1, keepdims=True))[1])
         if a == b:  # no piece ends here, as within a character
             continue
         now = order[a:b]
@@ -134,8 +154,8 @@ def _lattice(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> tu
         weight[now] = sums_here
         heads = np.flatnonzero(np.diff(ends, prepend=-1))
         paths[ends[heads]] = np.add.reduceat(sums_here, heads)
-    weight /= paths[end]
     heads = np.flatnonzero(np.diff(end, prepend=-1))
+    weight /= np.repeat(np.add.reduceat(weight, heads), np.diff(np.append(heads, len(end))))
     # Each position's own running sum: a sum over all would round by what else is in the batch.
     total, count = weight, np.diff(np.append(heads, len(end)))
     for i in range(1, int(count.max())):
@@ -151,7 +171,7 @@ def sample(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, vocabulary:
     """Segment all rows; returns the piece ids in order and each row's first one."""
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    units = cut_units(data, offsets)
+    units = cut_units(data, offsets, vocabulary)
     begins, lengths = units[:-1], np.diff(units)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers(_STEP, len(data)), out=sums[1:])

@@ -51,3 +51,21 @@ def test_pieces_do_not_depend_on_the_other_texts_of_a_batch():
     for i, text in enumerate(texts):
         alone, _ = sample(np.frombuffer(text, np.uint8), np.array([0, len(text)]), keys[i:i + 1], vocabulary)
         assert alone.tolist() == ids[first[i]:first[i + 1]].tolist()
+
+
+def test_pieces_are_drawn_alike_everywhere_in_a_long_run():
+    vocabulary, n = Vocabulary(read_model()), 4000
+    text = b"hen" + b"then" * 40
+    ids, first = sample(np.frombuffer(text * n, np.uint8), np.arange(n + 1) * len(text), np.arange(n, dtype=np.uint64), vocabulary)
+    ends = np.cumsum(vocabulary.lengths[ids]) % len(text)
+    share = np.bincount(ends, minlength=len(text)) / n
+    for phase in range(4):
+        assert np.ptp(share[40 + phase:120:4]) < 0.06
+    assert share[63:67].min() < 0.9
+
+
+def test_a_very_long_run_decodes_exactly():
+    vocabulary = Vocabulary(read_model())
+    for text in (b"x" * 40_000, b"https://example.org/" + b"then/and-%20" * 3000, "日本語".encode() * 5000):
+        ids, _ = sample(np.frombuffer(text, np.uint8), np.array([0, len(text)]), np.array([7], np.uint64), vocabulary)
+        assert vocabulary.decode(ids) == text
