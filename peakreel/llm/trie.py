@@ -1,4 +1,4 @@
-"""A two-level n-gram trie in memory-mapped arrays: word -> preceding word -> quantised value."""
+"""A level of an n-gram trie in memory-mapped arrays: word or word pair -> preceding word -> quantised value."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ class MonotonePointers:
 
 
 class Trie:
-    """Values of word pairs. ``keys`` are sorted: word number times 2^40 plus 40 bits of the preceding word's hash."""
+    """Values of word pairs or triples. ``keys`` are sorted: number of the word or pair times 2^40 plus up to 40 bits of the preceding word's hash."""
 
     def __init__(self, folder: str, keys: np.ndarray, values: np.ndarray, n_words: int):
         self.pointers = MonotonePointers(np.searchsorted(keys, np.arange(n_words + 1, dtype=np.uint64) << np.uint64(40)))

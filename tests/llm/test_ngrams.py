@@ -18,12 +18,16 @@ def expected(rows):
     learnt = [s for s, (_, _, held) in zip(split, rows, strict=True) if not held]
     words, k = Counter(w for s in learnt for w in s), ngrams.CONCENTRATION
     pairs = Counter(p for s in learnt for p in zip(["<s>", *s], s, strict=False))
+    triples = Counter(p for s in learnt for p in zip(["<s>", "<s>", *s], ["<s>", *s], s, strict=False))
     first = words | Counter({"<s>": len(learnt)})
+    contexts = pairs | Counter({("<s>", "<s>"): len(learnt)})
+    b = ngrams.BACKOFF
     total = sum(words.values())
     out = {}
     for (i, _, held), s in zip(rows, split, strict=True):
         share = [(words[w] + 0.5) / (total + 0.5 * (len(words) + 1)) for w in s]
-        both = [(pairs[p] + k * q) / (first[p[0]] + k) for p, q in zip(zip(["<s>", *s], s, strict=False), share, strict=True)]
+        both = [(triples[p] + b * (pairs[p[1:]] + k * q)) / (contexts[p[:2]] + b * (first[p[1]] + k))
+                for p, q in zip(zip(["<s>", "<s>", *s], ["<s>", *s], s, strict=False), share, strict=True)]
         out[i] = (held, len(s), sum(words[w] > 0 for w in s), total, sum(map(math.log10, share)), sum(map(math.log10, both)))
     return out
 
@@ -61,6 +65,13 @@ def test_pairs_help_on_held_out_texts(spark):
     assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
 
 
+def test_two_words_of_context_tell_more_than_one(spark):
+    rows = [(i, f"{a} then {b}", False) for i, (a, b) in enumerate([("red", "stop"), ("green", "go")] * 50)]
+    rows += [(200, "red then stop", True), (201, "red then go", True)]
+    got = {r.doc_id: r.score for r in ngrams.score(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[200] > got[201] + 0.5
+
+
 def test_pointers_return_their_sequence():
     for top in (0, 5, 300, 10**6, 10**12):
         values = np.sort(np.random.default_rng(top).integers(0, top + 1, 500))
