@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peakreel.llm.tables import read
 
-GRAMS = (3, 4, 5)
+GRAMS = (2, 3, 4)
 BUCKETS = 1 << 13  # per n-gram length
 MAX_LABELS = 20_000
 
