@@ -26,7 +26,7 @@ from peakreel.llm.words import chunks, mix, split_words
 END, BEGIN = np.uint64(1), np.uint64(2)
 CONCENTRATION = 20.0
 BACKOFF = 0.1  # weight of pairs beside triples
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_000_000
 FREQUENT = 1000  # a word above 1 / FREQUENT of all tokens is spread over shards; there are fewer than FREQUENT
 
 
@@ -80,7 +80,7 @@ def _packed(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFrame:
                 held = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
                 rows = [(name % shards, name, *[b""] * 7, part.column("doc_id").to_pylist(), held.tolist(), np.bincount(row, minlength=len(held)).tolist())]
                 home = (np.where(np.isin(word, frequent), mix(word ^ mix(before)), mix(word)) % np.uint64(shards)).astype(np.int64)
-                order = np.lexsort((far, before, row, word, home))
+                order = np.lexsort((row, far, before, word, home))  # equal neighbours compress best
                 word, before, far, row, home = word[order], before[order] >> np.uint64(24), far[order] >> np.uint64(40), row[order], home[order]
                 new = np.ones(len(word), bool)
                 new[1:] = (word[1:] != word[:-1]) | (row[1:] != row[:-1]) | (before[1:] != before[:-1]) | (far[1:] != far[:-1])
@@ -160,8 +160,12 @@ def score_shard(table: pa.Table, frequent: dict[int, int], total: int, distinct:
     places, _, at = _numbered(place)
     del place
     terms = (lambda: np.log10(share)[word], lambda: gains, lambda: count[word] > 0)  # one at a time in memory
-    sums = [places.astype(np.uint32)] + [np.bincount(at, n * term(), len(places)) for term in terms]
     cuts = np.searchsorted(places, np.arange(len(per_row) + 1, dtype=np.int64) << 32).tolist()
+    # Steps between a chunk's documents and single precision keep the sums small on their way.
+    steps = np.diff(places.astype(np.uint32), prepend=np.uint32(0))
+    heads = [a for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
+    steps[heads] = places[heads].astype(np.uint32)
+    sums = [steps] + [np.bincount(at, n * term(), len(places)).astype(kind) for term, kind in zip(terms, ("<f8", "<f4", "<u4"), strict=True)]
     packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for x in sums]
     return pa.table([table.column("part"), *packed, *(table.column(c) for c in ("ids", "held", "tokens"))], ["part", "doc", "base", "gain", "known", "ids", "held", "tokens"])
 
@@ -169,8 +173,8 @@ def score_shard(table: pa.Table, frequent: dict[int, int], total: int, distinct:
 def _gather(table: pa.Table, documents: int) -> pa.Table:
     """Add up the shards' sums for the documents of one chunk."""
     ids, held, n = (next(x for x in table.column(c).to_pylist() if x is not None) for c in ("ids", "held", "tokens"))
-    doc = _unpack(table, "doc", "<u4")
-    base, gain, known = (np.bincount(doc, _unpack(table, c, "<f8"), len(ids)) for c in ("base", "gain", "known"))
+    doc = np.concatenate([np.cumsum(np.frombuffer(d, "<u4"), dtype=np.int64) for d in table.column("doc").to_pylist()])
+    base, gain, known = (np.bincount(doc, _unpack(table, c, kind), len(ids)) for c, kind in (("base", "<f8"), ("gain", "<f4"), ("known", "<u4")))
     start = np.log10(BACKOFF * CONCENTRATION / (documents + BACKOFF * (documents + CONCENTRATION)))
     return pa.table([pa.array(ids, pa.int64()), pa.array(held), pa.array(n, pa.int64()), pa.array(known.astype(np.int64)), pa.array(base), pa.array(base + gain + start)],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
