@@ -12,16 +12,21 @@ N titles). Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakreel.functions.paths import artifact_name
 from peakreel.operators import audience as A
 from peakreel.operators import histogram as H
+from peakreel.operators.render import OUT_DIR
 from peakreel.plans.common import on_demand_day, resolve_day
 from peakreel.plans.sqlparts import DAY_ROWS_CTE, PROGRAMS_CTE, hms_sql, histogram_cte
 from peakreel.session import job_dir
 from peakreel.sources import tables
-from peakreel.sources.sinks import publish_manifests, write_table
+from peakreel.sources.schemas import MANIFEST_JSON
+from peakreel.sources.sinks import folder_names, publish_manifests, read_manifest_files, write_manifest_files, write_table
 
 DEFAULT_N = 1
 REPORT_N = 5
@@ -181,6 +186,28 @@ def daily_highlight_manifests_from_csv(spark: SparkSession, log_root: str, catal
     return run
 
 
+def raw_folder_run(spark: SparkSession, log_root: str, day: str | None = None, n: int = DEFAULT_N, k: int = H.DEFAULT_K) -> DataFrame:
+    """The whole job inside one raw folder: logs and catalogue in, manifest files and planned clips out.
+
+    Reads ``<log_root>/<day>/<day>_*_bookmark.csv`` of one day (default: the latest day folder; only names are
+    listed to find it) and ``content/vod.csv``, writes ``json/<content_id>.json`` for each chosen title, and plans
+    the clips from those files. One row per clip: its bounds, its file and its title's reel.
+    """
+    root = log_root.rstrip("/")
+    day = day or max((d for d in folder_names(spark, root) if re.fullmatch(r"\d{8}", d)), default=None)
+    if day is None:
+        raise FileNotFoundError(f"no day folder under {root}")
+    rows = A.on_demand(tables.scan_bookmark_csv(spark, root, day))
+    vod = tables.scan_vod_csv(spark, f"{root}/content/vod.csv")
+    written = write_manifest_files(H.build_manifests(day_highlights(rows, vod, n, k), k), f"{root}/json")
+    manifests = read_manifest_files(spark, [f"{root}/json/{name}" for name in written]) if written else spark.createDataFrame([], MANIFEST_JSON)
+    clips = manifests.select("content_id", F.posexplode("clips").alias("clip_index", "clip"))
+    title = F.col("content_id")
+    return clips.select(title, F.col("clip_index").cast("int").alias("clip_index"), "clip.start_time", "clip.end_time",
+                        artifact_name(OUT_DIR, title, "clip", F.col("clip_index"), F.lit(".mp4")).alias("clip_path"),
+                        artifact_name(OUT_DIR, title, "highlight", None, F.lit(".mp4")).alias("reel_path"))
+
+
 DAILY_HIGHLIGHT_MANIFESTS_SQL = f"""WITH {DAY_ROWS_CTE}, {PROGRAMS_CTE},
 chosen_rows AS (SELECT * FROM day_rows WHERE content_id IN (SELECT content_id FROM ranked WHERE rank <= {DEFAULT_N})),
 {histogram_cte('chosen_rows')}

@@ -40,6 +40,9 @@ TABLES = {
     "manifest_file": MANIFEST_FILE,
 }
 
+# Raw CSV files: no header, quotes doubled inside quoted text, blanks kept, nothing between two commas for null.
+CSV_TEXT = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+
 # The raw hourly CSV log: ten positional text columns, no header.
 BOOKMARK_CSV = StructType([StructField(f"_c{i}", S, True) for i in range(10)])
 # Positions of the columns the jobs use in the raw CSV log.

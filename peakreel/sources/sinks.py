@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,12 @@ def read_manifest_store(spark, path: str) -> DataFrame:
     return spark.read.schema(schemas.MANIFEST_JSON).json(path)
 
 
-def read_manifest_files(spark, path_glob: str) -> DataFrame:
+def write_manifest_files(manifests: DataFrame, folder: str) -> list[str]:
+    """Write one JSON object per title to ``<folder>/<content_id>.json``, replacing that title's earlier file; return the file names."""
+    return write_named_files(manifests.select(F.concat("content_id", F.lit(".json")).alias("file"), F.to_json(F.struct("clip_number", "clips")).alias("value")), folder)
+
+
+def read_manifest_files(spark, path_glob: str | list[str]) -> DataFrame:
     """Read flat manifest files (one JSON object per ``<content_id>.json`` file, possibly pretty-printed).
 
     The title is the file name minus '.json', kept as text.
@@ -73,6 +79,40 @@ def read_manifest_files(spark, path_glob: str) -> DataFrame:
     return files.select(F.regexp_replace(name, r"\.json$", "").alias("content_id"), "clip_number", "clips")
 
 
+def folder_names(spark, path: str) -> list[str]:
+    """Names of the folders right under ``path``, in order; no file is read."""
+    hpath, fs = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def write_named_files(df: DataFrame, folder: str, name: str = "file", fmt: str = "text", **options: str) -> list[str]:
+    """Write the rows of each ``name`` to the one file ``<folder>/<name>``, replacing an earlier one; return the names.
+
+    Other systems find such files by their names, unlike the part files of a table. One task writes each file.
+    Files are written to a staging folder and moved to their places when all are complete, so a stopped run leaves
+    the earlier file or the new one, never a part. Rows without a name are left out.
+    """
+    spark = df.sparkSession
+    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    (df.where(F.col(name).isNotNull()).repartition(name).write.partitionBy(name).format(fmt)
+     .options(maxRecordsPerFile="0", **options).save(staging))
+    jvm, (root, fs) = spark.sparkContext._jvm, _hadoop_path(spark, staging)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(root).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(kind, 1)
+    overwrite[0] = kind.OVERWRITE
+    names = []
+    for part in folder_names(spark, staging):
+        names.append(unquote(part.split("=", 1)[1]))
+        source = next(s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root, part)) if s.getPath().getName().startswith("part-"))
+        target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{names[-1]}"))
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(source, target):
+            context.rename(source, target, overwrite)
+    remove_own_folder(spark, staging)
+    return names
+
+
 def read_or_none(spark, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet.
 

@@ -66,7 +66,7 @@ def scan_bookmark_csv(spark: SparkSession, root: str, day: str) -> DataFrame:
     ``PATH_NOT_FOUND``.
     """
     path = f"{root.rstrip('/')}/{day}/{day}_*_bookmark.csv"
-    raw = spark.read.schema(schemas.BOOKMARK_CSV).option("header", "false").csv(path)
+    raw = spark.read.schema(schemas.BOOKMARK_CSV).options(**schemas.CSV_TEXT).csv(path)
     folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
     cols = schemas.BOOKMARK_CSV_COLUMNS
     return raw.select(folder.alias("log_date"), *[F.col(src).alias(dst) for dst, src in cols.items()])
@@ -74,7 +74,7 @@ def scan_bookmark_csv(spark: SparkSession, root: str, day: str) -> DataFrame:
 
 def scan_vod_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue from its raw CSV (no header): title in the second column, program in the fourth."""
-    raw = spark.read.schema(schemas.VOD_CSV).option("header", "false").csv(path)
+    raw = spark.read.schema(schemas.VOD_CSV).options(**schemas.CSV_TEXT).csv(path)
     return raw.select(F.col("_c1").alias("content_id"), F.col("_c3").alias("program_id"))
 
 
