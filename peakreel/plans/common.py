@@ -21,14 +21,15 @@ def latest_day(log: DataFrame) -> str:
     return row["d"]
 
 
-def resolve_day(log: DataFrame, day: str | None) -> str:
-    if day is None:
-        return latest_day(log)
-    return day
+def resolve_day(spark: SparkSession, root: str, day: str | None) -> str:
+    """``day``, or else the log's latest day; a log stored by day names it without being read."""
+    if day is not None:
+        return day
+    days = tables.log_days(spark, root)
+    return days[-1] if days else latest_day(tables.bookmarks(spark, root))
 
 
 def on_demand_day(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, str]:
     """On-demand rows of the day folder ``day`` (or a day pattern), and the day used."""
-    log = tables.bookmarks(spark, root)
-    day = resolve_day(log, day)
-    return on_demand(log.where(folder_matches(day))), day
+    day = resolve_day(spark, root, day)
+    return on_demand(tables.bookmarks(spark, root, day).where(folder_matches(day))), day

@@ -224,7 +224,7 @@ def daily_highlight_run(spark: SparkSession, root: str, day: str | None = None,
     """
     from peakreel.operators.render import conventional_videos, render_plan
     out = job_dir(spark, "daily_highlight_run", out_dir, root)
-    day = resolve_day(tables.bookmarks(spark, root), day)
+    day = resolve_day(spark, root, day)
     manifests = daily_highlight_manifests(spark, root, day, n, k, out_dir=out)
     clips = manifests.select("content_id", F.posexplode("clips").alias("clip_index", "clip")).select(
         "content_id", F.col("clip_index").cast("int"), F.col("clip.start_time").alias("start_time"),

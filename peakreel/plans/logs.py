@@ -23,7 +23,7 @@ from peakreel.sources import tables
 
 def scan_bookmarks(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """One day's hourly files (or a day-folder pattern) as one table of the four job columns."""
-    day = resolve_day(tables.bookmarks(spark, root), day)
+    day = resolve_day(spark, root, day)
     return tables.scan_bookmarks(spark, root, day)
 
 

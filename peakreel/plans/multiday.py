@@ -138,7 +138,7 @@ def highlights_backfill(spark: SparkSession, root: str, n: int = REPORT_N, k: in
     """
     out = job_dir(spark, "highlights_backfill", out_dir, root)
     path = f"{out}/clips"
-    days = {r[0] for r in tables.bookmarks(spark, root).select(log_date("log_file")).distinct().collect() if r[0]}
+    days = set(tables.log_days(spark, root)) or {r[0] for r in tables.bookmarks(spark, root).select(log_date("log_file")).distinct().collect() if r[0]}
     vod = tables.vod(spark, root)
     for day in sorted(days - set(written_partitions(spark, path, "log_date"))):
         rows, _ = on_demand_day(spark, root, day)

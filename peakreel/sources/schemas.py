@@ -16,6 +16,8 @@ S, L, I, D, B, TS = StringType(), LongType(), IntegerType(), DoubleType(), Boole
 BOOKMARK = _schema(("log_id", L), ("log_file", S), ("logged_at", TS), ("device", S), ("user_id", S),
                    ("channel_type", S), ("channel_id", S), ("content_id", S), ("quality", S),
                    ("media_time", S))
+# The same log stored by day, with the day of each row's file.
+BOOKMARK_BY_DAY = StructType([*BOOKMARK.fields, StructField("log_date", S, True)])
 # On-demand catalogue: titles and the program (series) they belong to.
 VOD = _schema(("content_id", S), ("title", S), ("program_id", S), ("episode_no", I), ("duration_sec", I),
               ("genre", S), ("released_at", TS))

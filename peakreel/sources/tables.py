@@ -6,11 +6,14 @@ reader returns a lazy DataFrame, so column pruning and filters reach the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakreel.functions.logfile import folder_matches, log_folder
 from peakreel.sources import schemas
+from peakreel.sources.sinks import folder_names, path_exists
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,8 +25,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def bookmarks(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bookmark")
+def log_days(spark: SparkSession, root: str) -> list[str]:
+    """Days of a log stored by day, in order, taken from its folder names; empty for a log stored otherwise."""
+    path = table_path(root, "bookmark")
+    names = folder_names(spark, path) if path_exists(spark, path) else []
+    return [name.removeprefix("log_date=") for name in names if name.startswith("log_date=")]
+
+
+def bookmarks(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The playback log. With a ``day`` (or pattern), a log stored by day leaves other days' files unread."""
+    if not log_days(spark, root):
+        return read_table(spark, root, "bookmark")
+    log = spark.read.schema(schemas.BOOKMARK_BY_DAY).parquet(table_path(root, "bookmark"))
+    if day is not None:
+        log = log.where(F.col("log_date").startswith(re.split(r"[*?]", day)[0][:8]))
+    return log.drop("log_date")
 
 
 def vod(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +68,7 @@ def scan_bookmarks(spark: SparkSession, root: str, day: str) -> DataFrame:
     ``day`` is an 8-character day folder, possibly a pattern ('*' any run, '?' one
     character). A day that matches no file is an error, not an empty result.
     """
-    log = bookmarks(spark, root)
+    log = bookmarks(spark, root, day)
     rows = log.where(folder_matches(day)).select(
         log_folder(F.col("log_file")).alias("log_date"), "user_id", "channel_type", "content_id", "media_time")
     return require_rows(rows, f"day {day!r}")
