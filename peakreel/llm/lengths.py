@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from peakreel.llm.tables import read
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_GAP = 10_000
+
 
 def encoder(ranks: bytes) -> tiktoken.Encoding:
     """A byte-level BPE encoding from the content of a rank file."""
@@ -28,12 +31,26 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str, long_gap: int = LONG_GAP) -> int:
+    """Number of tokens of a text.
+
+    The split pattern fails on very long white space. It makes one piece of such a gap, except for the last character
+    before more text, so gaps of ``long_gap`` characters or more are encoded by themselves.
+    """
+    total = start = 0
+    for gap in regex.finditer(rf"\p{{White_Space}}{{{long_gap},}}+", text):
+        end = gap.end() - (gap.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start:gap.start()])) + len(encoding._encode_single_piece(text[gap.start():end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def length_counts(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """Number of documents per encoded length (``length``, ``n_docs``); a null text has length 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, found = encoder(ranks).encode_ordinary, Counter()
+        encoding, found = encoder(ranks), Counter()
         for batch in batches:
-            found.update(len(encode(t.as_py() or "")) for t in batch.column(0))
+            found.update(count_tokens(encoding, t.as_py() or "") for t in batch.column(0))
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["length", "n_docs"])
 
     counted = docs.select(text).mapInArrow(run, "length long, n_docs long")
