@@ -1,8 +1,8 @@
 """Find license notices in documents by conditional compression.
 
-A notice is confirmed by the exact words in which it and the text differ. Related licenses share most of
-their wording, so each passage is compressed plainly and with the notice as a raw dictionary: a text that
-repeats a notice compresses to almost nothing once the compressor has seen it, and the largest saving wins.
+Each candidate block is compressed plainly and with every notice that may stand there as a raw dictionary: a
+text that repeats a notice compresses to almost nothing once the compressor has seen it. Notices are ranked by the
+bytes they save, and the first one whose exact wording the block holds, but for a few words, is the one found.
 """
 
 from __future__ import annotations
@@ -26,9 +26,12 @@ class Notice(NamedTuple):
     names: str  # the words that tell this license from its relatives and must all be there; the first one finds it
 
 
+GNU_ONLY = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+            "version {} as published by the Free Software Foundation.")
 GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
               "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
 CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
+CREATIVE_COMMONS_3 = "This work is licensed under a Creative Commons {} 3.0 Unported License."
 
 # Customary notices of public licenses, by SPDX identifier, and the reservation of all rights, which has none.
 NOTICES = (
@@ -46,6 +49,8 @@ NOTICES = (
     Notice("Apache-2.0", "Licensed under either of Apache License, Version 2.0", "apache 2.0"),
     Notice("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.", "gnu general 2"),
     Notice("GPL-2.0", "Licensed under the GNU General Public License, version 2.", "gnu general 2"),
+    Notice("GPL-2.0-only", GNU_ONLY.format("2"), "gnu general 2 published"),
+    Notice("GPL-3.0-only", GNU_ONLY.format("3"), "gnu general 3 published"),
     Notice("GPL-2.0-or-later", GNU_HEADER.format("program", "General Public License", "2"), "gnu general 2 later"),
     Notice("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", "gnu general 3"),
     Notice("GPL-3.0", "Licensed under the GNU General Public License, version 3.", "gnu general 3"),
@@ -59,8 +64,11 @@ NOTICES = (
     Notice("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
            "2.0", "eclipse 2.0"),
     Notice("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.", "boost 1.0"),
-    Notice("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    # All BSD licenses open alike; the third clause tells them apart.
+    Notice("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
            "the following conditions are met", "redistribution binary"),
+    Notice("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+           "products derived from this software without specific prior written permission.", "endorse promote"),
     Notice("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered public domain"),
     Notice("CC-BY-4.0", "Licensed under CC BY 4.0.", "cc by 4.0"),
     Notice("CC-BY-4.0", CREATIVE_COMMONS.format("Attribution"), "creative attribution 4.0"),
@@ -68,13 +76,15 @@ NOTICES = (
     Notice("CC-BY-SA-4.0", CREATIVE_COMMONS.format("Attribution-ShareAlike"), "creative attribution-sharealike 4.0"),
     Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", "cc by-nc 4.0"),
     Notice("CC-BY-NC-4.0", CREATIVE_COMMONS.format("Attribution-NonCommercial"), "creative attribution-noncommercial 4.0"),
+    Notice("CC-BY-3.0", "Licensed under CC BY 3.0.", "cc by 3.0"),
+    Notice("CC-BY-3.0", CREATIVE_COMMONS_3.format("Attribution"), "creative attribution 3.0"),
+    Notice("CC-BY-SA-3.0", CREATIVE_COMMONS_3.format("Attribution-ShareAlike"), "creative attribution-sharealike 3.0"),
     *(Notice(spdx, f"SPDX-License-Identifier: {spdx}", spdx.lower()) for spdx in (
         "MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later",
         "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later",
         "MPL-2.0", "EPL-2.0", "BSL-1.0", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
         "CC-BY-NC-4.0")),
 )
-HINT = r"(?i)licen[cs]|copyright|permission|warrant|redistribut|reserved|unencumbered"
 TELLING = frozenset("lesser library affero sa nc nd sharealike noncommercial noderivatives share non".split())  # added, these make another license
 MAX_DIFFERENCE = 0.2
 MARKS = ".,;:()\"'*/#<>!-+|%=_~`[]{}\\"
@@ -94,9 +104,19 @@ def words(text: str) -> list[str]:
     return have
 
 
+def hints(notices: tuple[Notice, ...]) -> str:
+    """A pattern that every text with one of the notices matches: for each notice, a word that can't be missing."""
+    needed = set()
+    for notice in notices:
+        want = words(notice.text)
+        certain = notice.names.split() if int(MAX_DIFFERENCE * len(want)) else want
+        needed.add(max("-".join(certain).split("-"), key=len))  # a hyphenated word may be broken over two lines
+    return rf"(?i)({'|'.join(re.escape(word) for word in sorted(needed))})"
+
+
 class Found(NamedTuple):
     license: str
-    saving: float  # share of the passage's compressed size that the notice saves
+    saving: float  # share of the block's compressed size that the notice saves
     missing: int
     added: int
     start: int  # the passage: the words that hold the notice
@@ -133,8 +153,8 @@ def align(want: list[str], names: set[str], have: list[str], most: int) -> tuple
 class Scanner:
     """Compressors for a set of notices, built once per task.
 
-    A notice can only stand where its first name does, so the text is compared there, in a window as long as
-    the notice and the words that may differ. What surrounds the passage doesn't count.
+    A notice can only stand where its first name does. The block to compress is the text around that word, as long as
+    the notice and the words that may differ.
     """
 
     def __init__(self, notices: tuple[Notice, ...]):
@@ -147,17 +167,21 @@ class Scanner:
             self.places[names[0]] += [(notice.license, want, set(names), compressor, i) for i, w in enumerate(want) if w == names[0]]
 
     def find(self, have: list[str]) -> Iterator[Found]:
-        """Every notice whose wording the text holds; passages may overlap."""
+        """The winner at every place where a notice may stand; passages may overlap."""
         for at, word in enumerate(have):
+            ranked = []
             for license, want, names, compressor, offset in self.places.get(word, ()):
                 most = int(MAX_DIFFERENCE * len(want))
                 a = max(0, at - offset - most)
-                if place := align(want, names, have[a:at - offset + len(want) + most], most):
+                block = have[a:at - offset + len(want) + most]
+                body = " ".join(block).encode()
+                alone = len(self.plain.compress(body))
+                ranked.append((alone - len(compressor.compress(body)), alone, license, want, names, most, a, block))
+            for saved, alone, license, want, names, most, a, block in sorted(ranked, key=lambda r: -r[0]):
+                if place := align(want, names, block, most):
                     missing, added, start, end = place
-                    body = " ".join(have[a + start:a + end]).encode()
-                    alone = len(self.plain.compress(body))
-                    saved = alone - len(compressor.compress(body))
                     yield Found(license, saved / alone, missing, added, a + start, a + end, saved)
+                    break
 
     def notices(self, have: list[str]) -> list[Found]:
         """All notices in the words of a text, in order; where passages overlap, the one with the largest saving."""
@@ -166,7 +190,11 @@ class Scanner:
             if not any(taken[found.start:found.end]):
                 taken[found.start:found.end] = b"\1" * (found.end - found.start)
                 best.append(found)
-        return sorted(best, key=lambda f: f.start)
+        best.sort(key=lambda f: f.start)
+        for i, found in enumerate(best[1:], 1):  # a third clause makes the opening before it that of its license
+            if found.license == "BSD-3-Clause" and best[i - 1].license == "BSD-2-Clause":
+                best[i - 1] = best[i - 1]._replace(license=found.license)
+        return best
 
 
 def passages(scanner: Scanner, text: str) -> Iterator[tuple[int, str, float, int, int, str]]:
@@ -195,8 +223,8 @@ def passages(scanner: Scanner, text: str) -> Iterator[tuple[int, str, float, int
 def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """One row per notice found: ``doc_id``, ``line``, ``license``, ``saving``, ``words_missing``, ``words_added``, ``block``.
 
-    Documents without a hint word are dropped by the scan; null and empty texts find nothing, and
-    repeated documents are reported as often as they occur.
+    Null and empty texts find nothing, and repeated documents are reported as often as they occur. The opening that all
+    BSD licenses share counts as BSD-2-Clause unless the clause against endorsement follows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(notices)
@@ -206,7 +234,7 @@ def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), TYPES, strict=True)], NAMES)
 
-    return docs.select("doc_id", "text").where(F.col("text").rlike(HINT)).mapInArrow(
+    return docs.select("doc_id", "text").where(F.col("text").rlike(hints(notices))).mapInArrow(
         run, "doc_id long, line int, license string, saving double, words_missing int, words_added int, block string")
 
 

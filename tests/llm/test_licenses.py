@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import textwrap
 
-from peakreel.llm.licenses import NOTICES, scan
+from peakreel.llm.licenses import NOTICES, Notice, scan
 
 PROSE = "The river bends twice before it meets the old mill and nobody knows why."
 
@@ -52,6 +52,23 @@ def test_every_notice_is_found_by_its_own_wording(spark):
     assert found(spark, [n.text for n in NOTICES]) == [{n.license} for n in NOTICES]
 
 
+def test_related_licenses_are_told_apart(spark):
+    opening, third = (n.text for n in NOTICES if n.license.startswith("BSD") and "SPDX" not in n.text)
+    conditions = "1. Redistributions of source code must retain the above notice. 2. Redistributions in binary form must reproduce it."
+    assert found(spark, [
+        f"{opening}: {conditions}", f"{opening}: {conditions} 3. {third}",
+        "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation. This program is free software; "
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    ]) == [{"BSD-2-Clause"}, {"BSD-3-Clause"}, {"GPL-2.0-only"}, {"CC-BY-3.0"}]
+
+
+def test_own_notices_need_no_known_hint(spark):
+    own = (Notice("Mill", "Grind this text as often as you like, but never on a Sunday.", "grind sunday"),)
+    docs = spark.createDataFrame([(1, "Grind this text as often as you like but never on any Sunday."), (2, "A sunday.")], "doc_id long, text string")
+    assert [(r.doc_id, r.license) for r in scan(docs, own).collect()] == [(1, "Mill")]
+
+
 def test_long_surroundings_do_not_hide_a_short_notice(spark):
     low = PROSE.lower()
     assert found(spark, [f"{low} {low * 5} the code was released under the MIT License and {low * 5}",
