@@ -17,6 +17,7 @@ from peakreel.operators.ranking import first_rows, ordered_rank
 
 ON_DEMAND = "V"
 BROADCAST_TITLES = 100_000
+GROUP_LIMIT = 1000  # up to here Spark cuts each task's rows to the first n; beyond, all would meet in one task
 
 
 def on_demand(log: DataFrame, channel: str = ON_DEMAND) -> DataFrame:
@@ -82,6 +83,8 @@ def top_programs(audience: DataFrame, n: int, by: Sequence[str] = ()) -> DataFra
         raise ValueError("the number of programs must not be negative")
     if n == 0:
         return audience.limit(0).withColumn("rank", F.lit(0))
+    if n > GROUP_LIMIT:
+        return rank_programs(audience, by).where(F.col("rank") <= n)
     ranked = first_rows(audience, list(by), ranking_order(), n, rank_col="rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 

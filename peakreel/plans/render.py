@@ -133,9 +133,9 @@ def title_video_choice(spark: SparkSession, root: str) -> DataFrame:
 
 
 _VIDEOS_CTE = f"""videos AS (
-    SELECT content_id, min(trim(path)) AS chosen_path, count(DISTINCT trim(path)) - 1 AS alternatives,
-        {_stem_sql('min(trim(path))')} AS stem, {_ext_sql('min(trim(path))')} AS ext
-    FROM media_file WHERE path IS NOT NULL GROUP BY content_id)"""
+    SELECT content_id, min(path) AS chosen_path, count(DISTINCT path) - 1 AS alternatives,
+        {_stem_sql('min(path)')} AS stem, {_ext_sql('min(path)')} AS ext
+    FROM (SELECT content_id, trim(path, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS path FROM media_file) WHERE path IS NOT NULL GROUP BY content_id)"""
 
 TITLE_VIDEO_CHOICE_SQL = f"""WITH {_VIDEOS_CTE} SELECT * FROM videos"""
 

@@ -71,3 +71,6 @@ clip_rows AS (
         json_extract_string(c.body, '$.clips[' || u.i || '].end_time') AS end_time
     FROM objs c, LATERAL (SELECT unnest(range(0, CAST(json_array_length(c.body, '$.clips') AS BIGINT))) AS i) u
     WHERE c.clips_type = 'ARRAY')"""
+
+# The same with one manifest per title, where several paths name it.
+TITLE_MANIFESTS_CTE = CURRENT_MANIFESTS_CTE.replace("PARTITION BY path", "PARTITION BY regexp_extract(path, '([^/]*?)(\\.json)?$', 1)")

@@ -9,7 +9,7 @@ from peakreel.operators.audience import catalog_pairs, on_demand
 from peakreel.operators.histogram import with_positions
 from peakreel.operators.ranking import first_rows
 from peakreel.plans.sqlparts import pos_sql
-from peakreel.plans.timeline import CLIP_CAPTIONS_SQL, clip_captions
+from peakreel.plans.timeline import NEWEST_CLIP_CAPTIONS_SQL, newest_clip_captions
 from peakreel.sources import tables
 
 NEXT_TITLES = 10
@@ -72,14 +72,14 @@ FROM p QUALIFY next_rank <= {NEXT_TITLES}"""
 
 def clip_caption_keywords(spark: SparkSession, root: str, top: int = KEYWORDS) -> DataFrame:
     """The most frequent caption words of each clip: runs of letters, marks and digits, in lower case."""
-    captions = clip_captions(spark, root).select("content_id", "clip_index", F.explode("captions").alias("caption"))
+    captions = newest_clip_captions(spark, root).select("content_id", "clip_index", F.explode("captions").alias("caption"))
     words = captions.select("content_id", "clip_index", F.explode(F.regexp_extract_all(F.lower("caption"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))).alias("word"))
     counts = words.groupBy("content_id", "clip_index", "word").agg(F.count("*").alias("occurrences"))
     ranked = first_rows(counts, ["content_id", "clip_index"], [F.desc("occurrences"), F.asc("word")], top, "word_rank")
     return ranked.select("content_id", "clip_index", F.col("word_rank").cast("int"), "word", "occurrences")
 
 
-CLIP_CAPTION_KEYWORDS_SQL = f"""WITH c AS ({CLIP_CAPTIONS_SQL}),
+CLIP_CAPTION_KEYWORDS_SQL = f"""WITH c AS ({NEWEST_CLIP_CAPTIONS_SQL}),
 t AS (SELECT content_id, clip_index, unnest(captions) AS caption FROM c),
 w AS (SELECT content_id, clip_index, unnest(regexp_extract_all(lower(caption), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS word FROM t),
 n AS (SELECT content_id, clip_index, word, count(*) AS occurrences FROM w GROUP BY ALL)
