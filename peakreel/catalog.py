@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from peakreel.plans import approx, daily, ingest, logs, moments, multiday, recommend, render, timeline, viewing
+from peakreel.plans import approx, daily, ingest, logs, moments, multiday, publish, recommend, render, timeline, viewing
 from peakreel.streaming import jobs as streaming
 
-_MODULES = (logs, daily, multiday, render, timeline, viewing, moments, recommend, ingest, approx, streaming)
+_MODULES = (logs, daily, multiday, render, timeline, viewing, moments, publish, recommend, ingest, approx, streaming)
 
 
 INPUT_PARAMETERS = ("root", "log_root", "manifest_path")

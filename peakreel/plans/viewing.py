@@ -70,6 +70,30 @@ SELECT content_id, CAST(row_number() OVER (PARTITION BY content_id ORDER BY view
 FROM p QUALIFY next_rank <= {NEXT_TITLES}"""
 
 
+def viewing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each viewer's sittings: rows of any channel at most 30 minutes apart, with their length and number of titles.
+
+    Set ``spark.sql.sessionWindow.merge.sessions.in.local.partition`` on a cluster, so that the rows of a very busy
+    account are merged before they meet.
+    """
+    rows = tables.bookmarks(spark, root).where("user_id != ''").select("log_id", "user_id", "logged_at", "content_id").dropDuplicates(["log_id"])
+    # A session window ends before its gap has passed; one microsecond more keeps rows exactly 30 minutes apart together.
+    sitting = F.session_window("logged_at", "30 minutes 1 microsecond")
+    found = rows.groupBy("user_id", sitting).agg(
+        F.min("logged_at").alias("session_start"), F.max("logged_at").alias("session_end"), F.count("*").alias("log_rows"), F.collect_set("content_id").alias("seen"))
+    length = F.expr("(unix_micros(session_end) - unix_micros(session_start)) div 1000000")
+    return found.select("user_id", "session_start", "session_end", length.alias("length_sec"), "log_rows", F.size("seen").cast("bigint").alias("titles"))
+
+
+VIEWING_SESSIONS_SQL = """WITH r AS (
+    SELECT user_id, logged_at, content_id, log_id FROM bookmark WHERE user_id <> '' QUALIFY row_number() OVER (PARTITION BY log_id) = 1),
+s AS (SELECT *, logged_at - lag(logged_at) OVER w > INTERVAL 30 MINUTE AS opens FROM r WINDOW w AS (PARTITION BY user_id ORDER BY logged_at, log_id)),
+n AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY logged_at, log_id) AS session FROM s)
+SELECT user_id, min(logged_at) AS session_start, max(logged_at) AS session_end,
+    (epoch_us(max(logged_at)) - epoch_us(min(logged_at))) // 1000000 AS length_sec, count(*) AS log_rows, count(DISTINCT content_id) AS titles
+FROM n GROUP BY user_id, session"""
+
+
 def clip_caption_keywords(spark: SparkSession, root: str, top: int = KEYWORDS) -> DataFrame:
     """The most frequent caption words of each clip: runs of letters, marks and digits, in lower case."""
     captions = newest_clip_captions(spark, root).select("content_id", "clip_index", F.explode("captions").alias("caption"))

@@ -107,7 +107,7 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file", fmt: str =
         source = next(s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root, part)) if s.getPath().getName().startswith("part-"))
         target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{names[-1]}"))
         fs.mkdirs(target.getParent())
-        if fs.exists(target) or not fs.rename(source, target):
+        if not fs.rename(source, target):  # some file systems keep an earlier file unless told otherwise
             context.rename(source, target, overwrite)
     remove_own_folder(spark, staging)
     return names
