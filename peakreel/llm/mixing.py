@@ -120,7 +120,7 @@ def copies(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: i
     bucket = F.shiftrightunsigned("draw", 63 - BUCKET_BITS)
     sums = sized.groupBy("pattern", bucket.alias("bucket")).agg(F.sum("size").alias("size")).join(broadcast_if_small(plan), "pattern")
     running = F.expr("sum(size) over (partition by pattern order by bucket)")
-    ends = sums.withColumn("until", running).where("until > rest AND until - size <= rest").select("pattern", "bucket", (F.col("rest") - F.col("until") + F.col("size")).alias("open"))
+    ends = sums.withColumn("until", running).where("rest > 0 AND until > rest AND until - size <= rest").select("pattern", "bucket", (F.col("rest") - F.col("until") + F.col("size")).alias("open"))
     inside = sized.withColumn("bucket", bucket).join(broadcast_if_small(ends.checkpoint()), ["pattern", "bucket"])
     inside = inside.withColumn("until", F.expr("sum(size) over (partition by pattern, bucket order by draw)"))
     draws = inside.groupBy("pattern", "bucket").agg(F.max(F.when(F.expr("2 * until - size <= 2 * open"), F.col("draw"))).alias("draw"))

@@ -204,11 +204,11 @@ def sample(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, vocabulary:
 def encode(docs: DataFrame, model: bytes, keep: list[str], key: str = "doc_id", seed: int = SEED) -> DataFrame:
     """Segment every text into piece ids.
 
-    Returns the columns named in ``keep``, ``pieces`` (array of ids; null for a null text, empty for an
+    Returns the columns named in ``keep`` (but for those called like a result), ``pieces`` (array of ids; null for a null text, empty for an
     empty one) and ``lossless``, whether decoding gives back the exact text. Rows with the same key and
     text get the same pieces, whatever the partitioning.
     """
-    rows = docs.select(F.struct(*keep).alias("row"), "text", F.xxhash64(F.lit(seed), F.col(key)).alias("seed"))
+    rows = docs.select(F.struct(F.lit(None).alias("_"), *(c for c in keep if c not in ("pieces", "lossless"))).alias("row"), "text", F.xxhash64(F.lit(seed), F.col(key)).alias("seed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
@@ -225,7 +225,7 @@ def encode(docs: DataFrame, model: bytes, keep: list[str], key: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.ListArray.from_arrays(starts, pa.array(ids)), pa.array(same)], ["row", "pieces", "lossless"])
 
     schema = rows.select("row").schema.add("pieces", ArrayType(IntegerType())).add("lossless", "boolean")
-    return rows.mapInArrow(run, schema).select("row.*", "pieces", "lossless")
+    return rows.mapInArrow(run, schema).select("row.*", "pieces", "lossless").drop("_")
 
 
 def decode(encoded: DataFrame, model: bytes, pieces: str = "pieces") -> DataFrame:

@@ -40,3 +40,10 @@ def test_taken_words_meet_targets(spark):
         assert got[source] == pytest.approx(plan[key].target, abs=300)
     assert Counter(r.doc_id for r in mix(docs.repartition(7)).collect()) == seen
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_empty_documents_keep_the_limit_of_copies(spark):
+    # "a" weighs so much that it is taken three times over, its empty documents too
+    rows = [(i, "w w" if i % 2 else "", "a") for i in range(40)] + [(i, "w " * 100, "b") for i in range(100, 140)]
+    seen = Counter(r.doc_id for r in mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect())
+    assert {seen[i] for i in range(1, 40, 2)} == {3} and max(seen.values()) == 3

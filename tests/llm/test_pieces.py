@@ -69,3 +69,11 @@ def test_a_very_long_run_decodes_exactly():
     for text in (b"x" * 40_000, b"https://example.org/" + b"then/and-%20" * 3000, "日本語".encode() * 5000):
         ids, _ = sample(np.frombuffer(text, np.uint8), np.array([0, len(text)]), np.array([7], np.uint64), vocabulary)
         assert vocabulary.decode(ids) == text
+
+
+def test_columns_named_like_a_result_give_way(spark):
+    model = read_model()
+    docs = spark.createDataFrame([(1, "two words", "old", "old")], "doc_id long, text string, pieces string, lossless string")
+    encoded = encode(docs, model, docs.columns)
+    assert encoded.columns == ["doc_id", "text", "pieces", "lossless"]
+    assert decode(encoded, model).first().text == "two words"
