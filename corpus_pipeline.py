@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: filter, deduplicate, mix and tokenise ``documents``.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame that is written as Parquet and read
-again as the next stage's ``docs``, so a stopped run loses one stage at most. All but the last
+again as the next stage's ``docs``, so a lost executor costs part of one stage. All but the last
 return the columns of ``documents``.
 """
 
