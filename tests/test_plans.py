@@ -8,7 +8,7 @@ import pytest
 
 from peakreel.operators import histogram as H
 from peakreel.operators import timeline as TL
-from peakreel.plans import daily, logs, multiday, render
+from peakreel.plans import daily, logs, multiday, render, viewing
 from peakreel.plans.common import on_demand_day
 from peakreel.sources import tables
 from tests.conftest import data_dir
@@ -61,3 +61,9 @@ def test_interval_join_is_an_equi_join(spark, capsys):
     plan = final_plan(sliced, capsys)
     assert not [f for f in FORBIDDEN if f in plan]
     assert re.search(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)", plan)
+
+
+@pytest.mark.parametrize("job", [multiday.program_viewer_trend, logs.hourly_playback_volume, logs.unknown_titles,
+                                 logs.heaviest_users, logs.bookmark_quality_report, viewing.next_titles])
+def test_distinct_rows_are_held_in_many_small_tasks(spark, capsys, job):
+    assert "REPARTITION_BY_NUM" in final_plan(job(spark, data_dir("sf0.001")), capsys, "simple")
