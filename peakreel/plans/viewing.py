@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peakreel.operators.audience import catalog_pairs, on_demand
 from peakreel.operators.histogram import with_positions
 from peakreel.operators.ranking import first_rows
+from peakreel.operators.spread import spread
 from peakreel.plans.sqlparts import pos_sql
 from peakreel.plans.timeline import NEWEST_CLIP_CAPTIONS_SQL, newest_clip_captions
 from peakreel.sources import tables
@@ -49,11 +50,11 @@ def next_titles(spark: SparkSession, root: str, top: int = NEXT_TITLES) -> DataF
     Each viewer's rows are ordered by client time; the window streams through them and spills, so one
     very active account costs time in its task, not memory.
     """
-    rows = _viewed(spark, root).dropDuplicates(["log_id"]).select("user_id", "logged_at", "log_id", "content_id")
+    rows = spread(_viewed(spark, root).select("user_id", "logged_at", "log_id", "content_id"), "log_id").dropDuplicates(["log_id"])
     following = F.lead("content_id").over(Window.partitionBy("user_id").orderBy("logged_at", "log_id"))
-    moves = rows.withColumn("next_content_id", following).where("next_content_id <> content_id")
+    moves = spread(rows, "user_id").withColumn("next_content_id", following).where("next_content_id <> content_id")
     per_viewer = moves.groupBy("content_id", "next_content_id", "user_id").agg(F.count("*").alias("moves"))
-    pairs = per_viewer.groupBy("content_id", "next_content_id").agg(F.count("*").alias("viewers"), F.sum("moves").alias("moves"))
+    pairs = spread(per_viewer, "content_id", "next_content_id").groupBy("content_id", "next_content_id").agg(F.count("*").alias("viewers"), F.sum("moves").alias("moves"))
     ranked = first_rows(pairs, ["content_id"], [F.desc("viewers"), F.asc("next_content_id")], top, "next_rank")
     return ranked.select("content_id", F.col("next_rank").cast("int"), "next_content_id", "viewers", "moves")
 
