@@ -16,12 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from peakreel.functions.mediatime import hms
+from peakreel.operators.spread import spread
 
 MOMENT_SEC = 60
 REEL_SEC = 180
 CLIPS = 3
 
 
+def _best_moments(second: np.ndarray, change: np.ndarray, k: int, length: int) -> list[tuple]:
+    """Up to ``k`` moments (index, start, viewers) that don't overlap; at each ``second`` the viewers ``change``."""
+    viewers, low, high = np.cumsum(change)[:-1], second[:-1], second[1:] - 1  # viewers of the moments that start from low to high
+    chosen = []
+    for i in range(k):
+        free = (viewers > 0) & (low <= high)
+        viewers, low, high = viewers[free], low[free], high[free]
+        if not len(viewers):
+            break
+        start = low[viewers == viewers.max()].min()
+        chosen.append((i, int(start), int(viewers.max())))
+        viewers, low, high = np.tile(viewers, 2), np.append(low, np.maximum(low, start + length)), np.append(np.minimum(high, start - length), high)
+    return chosen
+
+
 def peak_moments(positions: DataFrame, k: int = CLIPS, length: int = MOMENT_SEC) -> DataFrame:
     """The ``length`` seconds of each title that most viewers watched, then the best that don't overlap them, up to ``k``.
 
@@ -30,28 +46,15 @@ def peak_moments(positions: DataFrame, k: int = CLIPS, length: int = MOMENT_SEC)
     """
     steps = Window.partitionBy("content_id", "user_id").orderBy("pos_sec")
     pos, before, after = F.col("pos_sec"), F.lag("pos_sec").over(steps), F.lead("pos_sec").over(steps)
-    spans = positions.select("content_id", "user_id", "pos_sec").distinct().select(
+    spans = spread(positions.select("content_id", "user_id", "pos_sec"), "content_id", "user_id").distinct().select(
         "content_id", pos, (before.isNull() | (pos - before > length)).alias("opens"), (after.isNull() | (after - pos > length)).alias("closes"))
     # Moments that start from ``length`` - 1 seconds before a span to its end show it. A viewer's spans lie so far
     # apart that no moment shows two, so the sum of all openings and closings up to a second counts viewers.
     changes = spans.select("content_id", F.explode(F.array(
         F.when(F.col("opens"), F.struct(F.greatest(pos - length + 1, F.lit(0)).alias("sec"), F.lit(1).alias("change"))),
         F.when(F.col("closes"), F.struct((pos + 1).alias("sec"), F.lit(-1).alias("change"))))).alias("at")).where("at IS NOT NULL")
-    in_time = Window.partitionBy("content_id").orderBy("sec")
-    levels = changes.groupBy("content_id", "at.sec").agg(F.sum("at.change").alias("change")).select(
-        "content_id", F.struct(F.sum("change").over(in_time).alias("viewers"), F.col("sec").alias("low"), (F.lead("sec").over(in_time) - 1).alias("high")).alias("free"))
-    levels = levels.where("free.viewers > 0").withColumn("chosen", F.array().cast("array<struct<viewers:bigint,low:bigint>>"))
-    for _ in range(k):
-        best = F.max(F.when(F.col("free").isNotNull(), F.struct("free.viewers", (-F.col("free.low")).alias("low")))).over(Window.partitionBy("content_id"))
-        levels = levels.withColumn("best", best).withColumn("chosen", F.when(F.col("best").isNull(), F.col("chosen")).otherwise(F.array_append("chosen", F.col("best"))))
-        start, free = -F.col("best.low"), F.col("free")
-        rest = F.filter(F.array(
-            F.struct(free["viewers"].alias("viewers"), free["low"].alias("low"), F.least(free["high"], start - length).alias("high")),
-            F.struct(free["viewers"].alias("viewers"), F.greatest(free["low"], start + length).alias("low"), free["high"].alias("high"))),
-            lambda part: part["low"] <= part["high"])
-        levels = levels.select("content_id", "chosen", F.explode_outer(rest).alias("free"))
-    moments = levels.groupBy("content_id").agg(F.first("chosen").alias("chosen")).select("content_id", F.posexplode("chosen").alias("clip_index", "moment"))
-    return moments.select("content_id", "clip_index", (-F.col("moment.low")).alias("start_sec"), "moment.viewers")
+    levels = changes.groupBy("content_id", F.col("at.sec").cast("long").alias("place")).agg(F.sum("at.change").alias("n"))
+    return _of_each_title(levels, lambda second, change: _best_moments(second, change, k, length), "clip_index int, start_sec long, viewers long")
 
 
 def _of_each_title(counts: DataFrame, found: Callable[[np.ndarray, np.ndarray], list[tuple]], schema: str) -> DataFrame:
@@ -59,8 +62,7 @@ def _of_each_title(counts: DataFrame, found: Callable[[np.ndarray, np.ndarray],
 
     ``counts`` has content_id, place and n. ``schema`` names the columns besides content_id.
     """
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work
-    titles = counts.repartition(tasks, "content_id").groupBy("content_id").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("points"))
+    titles = spread(counts, "content_id").groupBy("content_id").agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("points"))
     kinds = counts.sparkSession.createDataFrame([], f"content_id string, {schema}").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

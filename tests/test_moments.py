@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -48,6 +49,17 @@ def test_peak_moments_equal_a_count_at_every_second(spark):
     assert {t: sorted(g) for t, g in got.items()} == {t: plain_moments(p) for t, p in titles.items()}
 
 
+def test_viewers_of_peak_moments_are_held_in_many_small_tasks(spark, capsys):
+    found = M.peak_moments(rows(spark, made_up(2)))
+    found.collect()
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert re.search(r"hashpartitioning\(content_id#\d+, user_id#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    # One window finds where viewers come and leave; the moments are chosen from one list per title.
+    assert len(re.findall(r"\bWindow\b", plan)) == 1
+
+
 def plain_reel(at, clips, budget):
     seconds = sorted(set(at))
     spans = [(a, b + 1, sum(a <= p <= b for p in at)) for a in seconds for b in seconds if a <= b < a + budget]
