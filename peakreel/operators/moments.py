@@ -7,7 +7,8 @@ by its length, however often it was played.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ from peakreel.operators.spread import spread
 MOMENT_SEC = 60
 REEL_SEC = 180
 CLIPS = 3
+TOGETHER = 64  # titles whose reels are sought in one go
+SECONDS_TOGETHER = 500_000  # and the most seconds they may have; each takes about 140 bytes
+
+Title = tuple[np.ndarray, np.ndarray]
 
 
 def _best_moments(second: np.ndarray, change: np.ndarray, k: int, length: int) -> list[tuple]:
@@ -54,11 +59,11 @@ def peak_moments(positions: DataFrame, k: int = CLIPS, length: int = MOMENT_SEC)
         F.when(F.col("opens"), F.struct(F.greatest(pos - length + 1, F.lit(0)).alias("sec"), F.lit(1).alias("change"))),
         F.when(F.col("closes"), F.struct((pos + 1).alias("sec"), F.lit(-1).alias("change"))))).alias("at")).where("at IS NOT NULL")
     levels = changes.groupBy("content_id", F.col("at.sec").cast("long").alias("place")).agg(F.sum("at.change").alias("n"))
-    return _of_each_title(levels, lambda second, change: _best_moments(second, change, k, length), "clip_index int, start_sec long, viewers long")
+    return _of_each_title(levels, lambda titles: (_best_moments(*title, k, length) for title in titles), "clip_index int, start_sec long, viewers long")
 
 
-def _of_each_title(counts: DataFrame, found: Callable[[np.ndarray, np.ndarray], list[tuple]], schema: str) -> DataFrame:
-    """The rows that ``found`` returns for each title's places, ascending, and the counts at them.
+def _of_each_title(counts: DataFrame, found: Callable[[list[Title]], Iterable[list[tuple]]], schema: str) -> DataFrame:
+    """The rows that ``found`` returns for each of some titles, given as their places, ascending, and the counts at them.
 
     ``counts`` has content_id, place and n. ``schema`` names the columns besides content_id.
     """
@@ -70,41 +75,64 @@ def _of_each_title(counts: DataFrame, found: Callable[[np.ndarray, np.ndarray],
             points = batch["points"].flatten()
             places, n = points.field("place").to_numpy(), points.field("n").to_numpy()
             cuts = np.append(0, np.cumsum(batch["points"].value_lengths().to_numpy())).tolist()
-            rows = [(title, *row) for title, a, b in zip(batch["content_id"].to_pylist(), cuts, cuts[1:], strict=False) for row in found(places[a:b], n[a:b])]
+            each = found([(places[a:b], n[a:b]) for a, b in itertools.pairwise(cuts)])
+            rows = [(title, *row) for title, own in zip(batch["content_id"].to_pylist(), each, strict=True) for row in own]
             yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, row, strict=True)) for row in rows], to_arrow_schema(kinds))
 
     return titles.mapInArrow(run, kinds)
 
 
-def _best_reel(second: np.ndarray, plays: np.ndarray, clips: int, budget: int) -> list[tuple]:
-    """The clips (start, end, plays) that hold most plays in ``budget`` seconds; ``second`` ascends.
+def _best_reels(titles: list[Title], clips: int, budget: int) -> list[list[tuple]]:
+    """For each title, the clips (start, end, plays) that hold most plays in ``budget`` seconds."""
+    reels = [[]] * len(titles)
+    longest_first = sorted(range(len(titles)), key=lambda i: -len(titles[i][0]))
+    while longest_first:
+        size = max(1, min(TOGETHER, SECONDS_TOGETHER // len(titles[longest_first[0]][0])))
+        now, longest_first = longest_first[:size], longest_first[size:]
+        for i, reel in zip(now, _reels_together([titles[i] for i in now], clips, budget), strict=True):
+            reels[i] = reel
+    return reels
+
+
+def _reels_together(titles: list[Title], clips: int, budget: int) -> Iterator[list[tuple]]:
+    """The best reels of titles of which none has more seconds than the one before; each step takes the next second of all.
 
     ``closed`` and ``grown`` hold the most plays for every number of clips and of seconds spent, with the current
-    second outside or at the end of the last clip; ``cuts`` and ``grown_cuts`` hold those clips' starts and ends.
+    second outside or at the end of the last clip. ``grew`` and ``rose`` keep, as bits, where a clip went on rather
+    than opened and where it improved on ``closed``: the way back to the clips.
     """
-    closed = np.zeros((clips + 1, budget + 1), np.int64)
-    cuts = np.zeros((clips + 1, budget + 1, 2 * clips), np.int32)
-    grown, grown_cuts, last = closed - 1, cuts, second[0] - budget - 1
-    each = np.arange(1, clips + 1)
-    for sec, n in zip(second.tolist(), plays.tolist(), strict=True):
-        longer, longer_cuts, gap = grown, grown_cuts, sec - last
-        grown, grown_cuts = np.full_like(closed, -1), np.empty_like(cuts)
-        grown[1:, 1:] = closed[:-1, :-1]
-        grown_cuts[1:, 1:] = cuts[:-1, :-1]
-        grown_cuts[each, :, 2 * each - 2] = sec
-        if gap <= budget:
-            better = longer[:, :-gap] > grown[:, gap:]
-            grown[:, gap:][better] = longer[:, :-gap][better]
-            grown_cuts[:, gap:][better] = longer_cuts[:, :-gap][better]
-        grown_cuts[each, :, 2 * each - 1] = sec + 1
-        grown[grown >= 0] += n
-        better = grown > closed
-        closed[better] = grown[better]
-        cuts[better] = grown_cuts[better]
-        last = sec
-    at = np.unravel_index(np.argmax(closed), closed.shape)
-    before = np.append(0, np.cumsum(plays))
-    return [(a, b, int(before[np.searchsorted(second, b)] - before[np.searchsorted(second, a)])) for a, b in cuts[at][:2 * at[0]].reshape(-1, 2).tolist()]
+    sizes = np.array([len(second) for second, _ in titles])
+    first = np.cumsum(sizes) - sizes
+    seconds, plays = (np.concatenate(x) for x in zip(*titles, strict=True))
+    closed = np.zeros((len(titles), clips + 1, budget + 1), np.int64)
+    grown = np.full((len(titles), clips, 2 * budget), -1)  # the first half stays: what a clip too long for the budget reads
+    grew, rose = np.empty((2, len(seconds), (clips * budget + 7) // 8), np.uint8)
+    last, place = seconds[first] - budget, np.arange(grown.size).reshape(grown.shape)[:, :, budget:]
+    for step in range(sizes[0]):
+        n = np.count_nonzero(sizes > step)
+        at, before, best = first[:n] + step, closed[:n, :-1, :-1], closed[:n, 1:, 1:]
+        gap = np.minimum(seconds[at] - last[:n], budget)
+        longer = np.take(grown, place[:n] - gap[:, None, None])
+        grew[at] = np.packbits((longer > before).reshape(n, -1), 1)
+        held = np.maximum(longer, before) + plays[at, None, None]
+        rose[at] = np.packbits((held > best).reshape(n, -1), 1)
+        grown[:n, :, budget:] = held
+        np.maximum(best, held, out=best)
+        last[:n] = seconds[at]
+
+    for (second, own), start, most in zip(titles, first.tolist(), closed, strict=True):
+        reel, end = [], start + len(second)
+        clip, left = (int(x) for x in np.unravel_index(np.argmax(most), most.shape))
+        while clip:
+            byte, bit = divmod((clip - 1) * budget + left - 1, 8)
+            at = to = start + int(np.flatnonzero(rose[start:end, byte] & (128 >> bit))[-1])
+            while grew[at, byte] & (128 >> bit):
+                left -= int(seconds[at] - seconds[at - 1])
+                at -= 1
+                byte, bit = divmod((clip - 1) * budget + left - 1, 8)
+            reel.append((int(seconds[at]), int(seconds[to]) + 1, int(own[at - start:to - start + 1].sum())))
+            clip, left, end = clip - 1, left - 1, at
+        yield reel[::-1]
 
 
 def best_reels(positions: DataFrame, clips: int = CLIPS, budget: int = REEL_SEC) -> DataFrame:
@@ -114,7 +142,7 @@ def best_reels(positions: DataFrame, clips: int = CLIPS, budget: int = REEL_SEC)
     plays; most plays first) and reel_plays.
     """
     counts = positions.groupBy("content_id", F.col("pos_sec").alias("place")).agg(F.count("*").alias("n"))
-    found = _of_each_title(counts, lambda second, plays: _best_reel(second, plays, clips, budget), "start_sec long, end_sec long, plays long")
+    found = _of_each_title(counts, lambda titles: _best_reels(titles, clips, budget), "start_sec long, end_sec long, plays long")
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("plays")).alias("order"), "start_sec", hms("start_sec").alias("start_time"), hms("end_sec").alias("end_time"), "plays")))
     return found.groupBy("content_id").agg(
         F.transform(ordered, lambda c: F.struct(c["start_time"].alias("start_time"), c["end_time"].alias("end_time"), c["plays"].alias("plays"))).alias("clips"),
@@ -149,4 +177,4 @@ def standout_minutes(positions: DataFrame, k: int = CLIPS) -> DataFrame:
         return [(i, int(at) * 60, int(viewers[at]), float(expected[at]), float(excess[at])) for i, at in enumerate(best, 1)]
 
     minutes = positions.select("content_id", "user_id", F.expr("pos_sec div 60").alias("place")).distinct().groupBy("content_id", "place").agg(F.count("*").alias("n"))
-    return _of_each_title(minutes, rank, "standout_rank int, start_sec long, viewers long, expected double, excess double")
+    return _of_each_title(minutes, lambda titles: itertools.starmap(rank, titles), "standout_rank int, start_sec long, viewers long, expected double, excess double")

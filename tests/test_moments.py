@@ -86,6 +86,16 @@ def test_best_reels_equal_all_choices(spark, clips, budget):
         assert all(x[1] <= y[0] for x, y in itertools.pairwise(sorted(seconds))) and all({a, b - 1} <= set(at) for a, b in seconds)
 
 
+def test_reels_of_many_titles_are_found_together(monkeypatch):
+    rng = np.random.default_rng(5)
+    titles = [np.unique(rng.integers(0, 900, n), return_counts=True) for n in rng.integers(1, 300, 60)]
+    alone = [M._best_reels([title], 3, 180)[0] for title in titles]
+    steps, pack = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda *args: steps.append(1) or pack(*args))
+    assert M._best_reels(titles, 3, 180) == alone
+    assert len(steps) == 2 * max(len(second) for second, _ in titles)
+
+
 def test_expected_audience_is_the_nearest_falling_curve():
     rng = np.random.default_rng(3)
     for _ in range(200):
