@@ -51,3 +51,15 @@ def test_named_files_keep_text_and_replace_whole_files(spark, scratch):
     write_named_files(df.limit(1), f"{scratch}/out", fmt="csv", **schemas.CSV_TEXT)
     assert read.csv(f"{scratch}/out/a/1.csv").count() == 1
     assert os.path.isfile(f"{scratch}/out/50%=x.csv") and folder_names(spark, f"{scratch}/out") == ["a"]
+
+
+def test_many_tasks_share_the_named_files(spark, scratch):
+    spark.sparkContext.setJobGroup("named-files", "files of one row")
+    try:
+        names = write_named_files(spark.range(60).selectExpr("concat(id, '.txt') AS file", "string(id) AS value"), f"{scratch}/out")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(names) == sorted(f"{i}.txt" for i in range(60))
+    status = spark.sparkContext.statusTracker()
+    last = status.getJobInfo(max(status.getJobIdsForGroup("named-files")))
+    assert status.getStageInfo(max(last.stageIds)).numTasks > 4
