@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peakreel.operators.audience import catalog_pairs, on_demand
+from peakreel.operators.audience import on_demand, with_programs
 from peakreel.operators.histogram import with_positions
 from peakreel.operators.ranking import first_rows
 from peakreel.operators.spread import spread
@@ -125,7 +125,7 @@ def program_audience(spark: SparkSession, root: str) -> DataFrame:
     members = tables.read_table(spark, root, "subscriber").groupBy("user_id").agg(
         F.collect_set(clean("plan")).alias("plan"), F.collect_set(clean("gender")).alias("gender"), F.collect_set(decade).alias("birth_decade"))
     titles = _viewed(spark, root).select("content_id", "user_id").distinct()
-    viewers = titles.join(catalog_pairs(tables.vod(spark, root)), "content_id").select("program_id", "user_id").distinct()
+    viewers = with_programs(titles, tables.vod(spark, root)).select("program_id", "user_id").distinct()
 
     def entries(attribute: str) -> Column:
         values = F.when(F.size(attribute) > 0, F.col(attribute)).otherwise(F.array(F.lit(None).cast("string")))

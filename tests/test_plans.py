@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from peakreel.functions.logfile import log_date
+from peakreel.operators import audience as A
 from peakreel.operators import histogram as H
 from peakreel.operators import timeline as TL
 from peakreel.plans import daily, logs, multiday, render, viewing
@@ -67,3 +69,19 @@ def test_interval_join_is_an_equi_join(spark, capsys):
                                  logs.heaviest_users, logs.bookmark_quality_report, viewing.next_titles])
 def test_distinct_rows_are_held_in_many_small_tasks(spark, capsys, job):
     assert "REPARTITION_BY_NUM" in final_plan(job(spark, data_dir("sf0.001")), capsys, "simple")
+
+
+@pytest.fixture
+def large_catalogue(spark):
+    """Plans as for a catalogue that is too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_daily_ranking_does_not_sort_viewers_to_find_their_programs(spark, capsys, large_catalogue):
+    root = data_dir("sf0.001")
+    rows = A.on_demand(tables.bookmarks(spark, root)).withColumn("log_date", log_date("log_file"))
+    plan = final_plan(A.program_audience(rows, tables.vod(spark, root), ["log_date"]), capsys)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
