@@ -85,3 +85,10 @@ def test_daily_ranking_does_not_sort_viewers_to_find_their_programs(spark, capsy
     rows = A.on_demand(tables.bookmarks(spark, root)).withColumn("log_date", log_date("log_file"))
     plan = final_plan(A.program_audience(rows, tables.vod(spark, root), ["log_date"]), capsys)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_span_ranking_does_not_sort_viewers_to_find_their_programs(spark, capsys, large_catalogue):
+    root = data_dir("sf0.001")
+    rows, _ = on_demand_day(spark, root, multiday.RANKING_SPAN)
+    plan = final_plan(A.program_audience(rows, tables.vod(spark, root)), capsys)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
