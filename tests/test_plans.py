@@ -92,3 +92,10 @@ def test_span_ranking_does_not_sort_viewers_to_find_their_programs(spark, capsys
     rows, _ = on_demand_day(spark, root, multiday.RANKING_SPAN)
     plan = final_plan(A.program_audience(rows, tables.vod(spark, root)), capsys)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_span_manifests_do_not_sort_viewers_to_find_their_programs(spark, capsys, large_catalogue):
+    root = data_dir("sf0.001")
+    rows, _ = on_demand_day(spark, root, multiday.MANIFEST_SPAN)
+    plan = final_plan(H.build_manifests(daily.day_highlights(rows, tables.vod(spark, root), 5, 3), 3), capsys)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
