@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from peakreel.functions.logfile import log_date
 from peakreel.operators import audience as A
@@ -99,3 +101,12 @@ def test_span_manifests_do_not_sort_viewers_to_find_their_programs(spark, capsys
     rows, _ = on_demand_day(spark, root, multiday.MANIFEST_SPAN)
     plan = final_plan(H.build_manifests(daily.day_highlights(rows, tables.vod(spark, root), 5, 3), 3), capsys)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_viewers_of_one_title_meet_the_catalogue_in_many_tasks(spark):
+    # Made up for this test: 2,000 viewers of one title, which is filed under two programs, and one unknown viewer.
+    viewers = spark.createDataFrame([("T1", f"u{i}") for i in range(2000)] + [("T1", None)], "content_id string, viewer string")
+    vod = spark.createDataFrame([("T1", "P1"), ("T1", "P1"), ("T1", None), ("T2", "P2")], "content_id string, program_id string")
+    found = A.with_programs(viewers, vod).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((r["content_id"], r["program_id"]) for r in found) == {("T1", "P1"): 2001, ("T1", None): 2001}
+    assert max(Counter(r["task"] for r in found).values()) < len(found) / 4
