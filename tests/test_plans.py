@@ -110,3 +110,10 @@ def test_viewers_of_one_title_meet_the_catalogue_in_many_tasks(spark):
     found = A.with_programs(viewers, vod).withColumn("task", F.spark_partition_id()).collect()
     assert Counter((r["content_id"], r["program_id"]) for r in found) == {("T1", "P1"): 2001, ("T1", None): 2001}
     assert max(Counter(r["task"] for r in found).values()) < len(found) / 4
+
+
+def test_span_manifests_deal_the_viewers_of_one_title_to_many_tasks(spark, capsys):
+    root = data_dir("sf0.001")
+    rows, _ = on_demand_day(spark, root, multiday.MANIFEST_SPAN)
+    plan = final_plan(H.build_manifests(daily.day_highlights(rows, tables.vod(spark, root), 5, 3), 3), capsys, "simple")
+    assert len(re.findall(r"Exchange hashpartitioning\(content_id#\d+, _piece#\d+, \d+\), REPARTITION_BY_NUM", plan.split("== Initial Plan ==")[0])) == 2
