@@ -117,11 +117,14 @@ chosen_rows AS (SELECT * FROM day_rows WHERE content_id IN (SELECT content_id FR
 FROM hist_ranked WHERE bucket_rank <= 3 GROUP BY content_id"""
 
 
-def backfill_clips(rows: DataFrame, vod: DataFrame, n: int, k: int, days: int = 1) -> DataFrame:
-    """Per day: the chosen titles' clips with the best program rank each title holds; ``rows`` span ``days`` days."""
-    top = A.top_programs(A.program_audience(rows, vod, DAY), n, DAY)
-    chosen = A.chosen_titles(top, DAY)
-    ranked_rows = A.with_title_rank(rows, chosen, DAY, at_most=n * days)
+def backfill_clips(rows: DataFrame, vod: DataFrame, n: int, k: int) -> DataFrame:
+    """The chosen titles' clips of one day, with the best program rank each title holds.
+
+    All ``rows`` have the same ``log_date``, so viewers are grouped without it: Spark doesn't recognise rows dealt out
+    by a constant and other keys, and would shuffle all viewers again before each grouping.
+    """
+    top = A.top_programs(A.program_audience(rows, vod), n)
+    ranked_rows = A.with_title_rank(rows, A.chosen_titles(top), at_most=n)
     hist = H.playback_histogram(ranked_rows, [*DAY, "program_rank"])
     peaks = H.peak_minutes(hist, k, [*DAY, "program_rank"])
     return peaks.select("log_date", F.col("program_rank").cast("int"), "content_id", "clip_index", "start_sec",

@@ -117,3 +117,24 @@ def test_span_manifests_deal_the_viewers_of_one_title_to_many_tasks(spark, capsy
     rows, _ = on_demand_day(spark, root, multiday.MANIFEST_SPAN)
     plan = final_plan(H.build_manifests(daily.day_highlights(rows, tables.vod(spark, root), 5, 3), 3), capsys, "simple")
     assert len(re.findall(r"Exchange hashpartitioning\(content_id#\d+, _piece#\d+, \d+\), REPARTITION_BY_NUM", plan.split("== Initial Plan ==")[0])) == 2
+
+
+def test_backfill_shuffles_viewers_only_to_the_tasks_it_asks_for(spark, capsys):
+    root = data_dir("sf0.001")
+    rows, day = on_demand_day(spark, root, "20230905")
+    clips = multiday.backfill_clips(rows.withColumn("log_date", F.lit(day)), tables.vod(spark, root), 5, 3)
+    plan = final_plan(clips, capsys, "simple").split("== Initial Plan ==")[0]
+    moves = re.findall(r"Exchange hashpartitioning\(.*?viewer#\d+.*", plan)
+    assert moves and all("REPARTITION_BY_NUM" in move for move in moves)
+
+
+def test_backfill_day_with_odd_rows(spark):
+    # Made up for this test: unknown viewers, a row without title, one without position, a repeated row, a title in no or two programs.
+    log = [("T1", "u1", "00:01:05"), ("T1", "u1", "00:01:05"), ("T1", "u2", "00:02:00"), ("T2", None, "00:00:01"), ("T2", "", None),
+           ("T3", "u1", "x"), (None, "u3", "00:00:01"), ("T4", "u3", "00:00:01"), ("T4", "u4", "00:00:01"), ("T4", "u5", "00:00:01")]
+    rows = spark.createDataFrame(log, "content_id string, user_id string, media_time string").withColumn("log_date", F.lit("20230905"))
+    vod = spark.createDataFrame([("T1", "P1"), ("T1", "P1"), ("T1", None), ("T2", "P2"), ("T3", "P1"), (None, "P3")], "content_id string, program_id string")
+    clips = multiday.backfill_clips(rows, vod, 3, 3).select("log_date", "program_rank", "content_id", "clip_index", "start_sec", "log_count")
+    assert sorted(map(tuple, clips.collect())) == [
+        ("20230905", 1, "T1", 0, 60, 2), ("20230905", 1, "T1", 1, 120, 1), ("20230905", 3, "T2", 0, 0, 1)]
+    assert multiday.backfill_clips(rows.limit(0), vod, 3, 3).count() == 0
