highlight_feed: join the feed's titles once instead of twice

Symptom: the feed took 247 to 258 CPU seconds per GB of input.
Evidence: ranking reads its rows twice, to find the bounds of its ranges and to sort them. Each time, manifests were parsed and joined with videos, names and viewers again: 7.2 CPU seconds over 0.10 GB.
Fix: the joined titles, one row each, are kept until they are ranked; what memory doesn't hold goes to disk.
Effect: at 1 GB of input CPU 1377 -> 1219 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 9104 -> 6803 s, shuffle 5.42 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.40 GB, longest task 114 -> 46 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1522 -> 1258 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -34,8 +34,10 @@ def highlight_feed(spark: SparkSession, root: str, out_dir: str | None = None) -
         viewers, "content_id", "left").select(
         "content_id", "title", "program_id", F.coalesce("viewers", F.lit(0)).alias("viewers"), "reel_sec",
         artifact_name(OUT_DIR, stem, "highlight", None, suffix).alias("reel_path"),
-        F.transform("clips", lambda i: artifact_name(OUT_DIR, stem, "thumbnail", i, F.lit(".jpg"))).alias("thumbnail_paths"))
+        F.transform("clips", lambda i: artifact_name(OUT_DIR, stem, "thumbnail", i, F.lit(".jpg"))).alias("thumbnail_paths")).persist()
+    # Ranking reads the titles twice: to find the bounds of its ranges and to sort them. Its result is stored, so they can go.
     ranked = ordered_rank(found, [F.desc("viewers"), F.asc("content_id")], rank_col="feed_rank")
+    found.unpersist()
     out = job_dir(spark, "highlight_feed", out_dir, root)
     feed = write_table(ranked.select("feed_rank", *found.columns), f"{out}/table")
     write_named_files(feed.select(F.concat("content_id", F.lit(".json")).alias("file"), F.to_json(F.struct("*")).alias("value")), f"{out}/feed")
